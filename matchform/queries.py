@@ -12,9 +12,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchform.functions.football import OUTCOMES
 from matchform.operators import features as feat
-from matchform.operators import form, matches
-from matchform.sources import load_shots, read_table, table_path
+from matchform.operators import fixtures as fx
+from matchform.operators import form, market, matches, metrics, profile, quality, sampling, seasons
+from matchform.sources import load_shots, read_shot_events, read_table, table_path
 
 FORM_WINDOW = 25
 AS_OF = datetime(2026, 1, 5, 0, 0, 0)
@@ -92,3 +94,152 @@ def cold_start_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def match_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: one row of pre-match form features and the result per match."""
     return feat.match_features(match_table_of(spark, data_dir), FORM_WINDOW)
+
+
+# --- season tables -------------------------------------------------------------
+
+
+def team_season_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.team_season_table(match_table_of(spark, data_dir))
+
+
+def outcome_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return seasons.outcome_distribution(match_table_of(spark, data_dir))
+
+
+# --- fixture feed ----------------------------------------------------------------
+
+
+def fixtures_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "fixtures")
+
+
+def latest_fixture_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fx.latest_fixture_state(fixtures_of(spark, data_dir))
+
+
+def shot_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fx.shot_coverage_gaps(fixtures_of(spark, data_dir), shots(spark, data_dir))
+
+
+def fixture_score_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    attrs = matches.match_attributes(shots(spark, data_dir))
+    return fx.fixture_score_mismatches(fixtures_of(spark, data_dir), attrs)
+
+
+def competition_outcome_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fx.competition_outcome_rates(fixtures_of(spark, data_dir), read_table(spark, data_dir, "competitions"))
+
+
+# --- betting market --------------------------------------------------------------
+
+
+def odds_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "bookmaker_odds")
+
+
+def implied_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.implied_probabilities(odds_of(spark, data_dir))
+
+
+def closing_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.closing_odds(odds_of(spark, data_dir), fixtures_of(spark, data_dir))
+
+
+def market_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+    return market.market_consensus(closing_odds(spark, data_dir))
+
+
+# --- forecasts -------------------------------------------------------------------
+
+
+def forecasts_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "match_forecasts")
+
+
+def forecasts_with_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    results = matches.match_results(match_table_of(spark, data_dir))
+    return metrics.forecasts_with_outcomes(forecasts_of(spark, data_dir), results)
+
+
+def forecast_picks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.forecast_picks(forecasts_of(spark, data_dir))
+
+
+def forecast_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.forecast_scores(forecasts_with_outcomes(spark, data_dir))
+
+
+def forecast_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    labelled = metrics.with_pick(forecasts_with_outcomes(spark, data_dir))
+    return metrics.classification_report(labelled, ["forecaster"])
+
+
+def forecast_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    labelled = metrics.with_pick(forecasts_with_outcomes(spark, data_dir))
+    return metrics.confusion_counts(labelled, ["forecaster"])
+
+
+def forecast_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forecast probability in long form: (forecaster, class, value)."""
+    columns = {c: f"prob_{c}" for c in OUTCOMES}
+    return profile.unpivot(forecasts_of(spark, data_dir), ["forecaster"], columns)
+
+
+def forecast_probability_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.describe(forecast_values(spark, data_dir), ["forecaster", "class"])
+
+
+def forecast_probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.histogram(forecast_values(spark, data_dir), ["forecaster", "class"], bins=20)
+
+
+def approx_forecast_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.approx_quartiles(forecast_values(spark, data_dir), ["forecaster", "class"])
+
+
+def forecast_calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.calibration_table(forecasts_with_outcomes(spark, data_dir))
+
+
+def forecast_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = forecasts_with_outcomes(spark, data_dir).drop("issued_at")
+    return sampling.seeded_sample(scored, "forecast_id", n=10, seed=42)
+
+
+def forecast_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = forecasts_with_outcomes(spark, data_dir).drop("issued_at")
+    return sampling.preview(scored, ["match_id", "forecast_id"], n=5)
+
+
+def pre_kickoff_latest_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.pre_kickoff_latest_forecasts(forecasts_of(spark, data_dir), fixtures_of(spark, data_dir))
+
+
+def forecast_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
+    latest = pre_kickoff_latest_forecasts(spark, data_dir)
+    results = matches.match_results(match_table_of(spark, data_dir))
+    return metrics.forecast_vs_market(latest, market_consensus(spark, data_dir), results)
+
+
+# --- data quality ----------------------------------------------------------------
+
+
+def shot_events_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_shot_events(spark, table_path(data_dir, "shot_events"))
+
+
+def shot_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.shot_quality_report(shot_events_of(spark, data_dir))
+
+
+def repeated_shot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.repeated_shot_rows(shot_events_of(spark, data_dir))
+
+
+def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.team_name_variants(shot_events_of(spark, data_dir))
+
+
+def match_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.match_identity_conflicts(shots(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +14,16 @@ def scratch_root(spark: SparkSession) -> str:
     Materialised intermediates go below ``spark.checkpoint.dir`` so that
     every executor can read them back after a task or executor is lost.
     """
-    found = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    found = sc.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
+        if found:
+            sc.setCheckpointDir(found)
+    if not found and sc.master.startswith("local"):
+        # A single-machine session: a local folder is shared by every task.
+        found = tempfile.mkdtemp(prefix="matchform-checkpoints-")
+        sc.setCheckpointDir(found)
     if not found:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder that all "
