@@ -11,11 +11,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchform.functions.football import OUTCOMES
 from matchform.operators import features as feat
 from matchform.operators import fixtures as fx
-from matchform.operators import form, market, matches, metrics, profile, quality, sampling, seasons
+from matchform.operators import form, market, matches, metrics, profile, quality, sampling, seasons, upcoming
+from matchform.plans import modelling
+from matchform.session import materialize
 from matchform.sources import load_shots, read_shot_events, read_table, table_path
 
 FORM_WINDOW = 25
@@ -243,3 +246,127 @@ def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.match_identity_conflicts(shots(spark, data_dir))
+
+
+# --- outcome models --------------------------------------------------------------
+
+SPLIT_TEST_SIZE = 0.2
+SPLIT_SEED = 42
+_LABELLED_ROWS: dict = {}
+_FITTED: dict = {}
+
+
+def _session_key(spark: SparkSession, data_dir: str) -> tuple:
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+
+
+def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model-input rows with their hold-out flag, stored once per session and folder."""
+    key = _session_key(spark, data_dir)
+    if key not in _LABELLED_ROWS:
+        feats = match_features(spark, data_dir)
+        rows = modelling.model_input(feats, feat.NUMERIC_FEATURES)
+        split = sampling.stratified_split(feats, "match_id", "outcome", SPLIT_TEST_SIZE, SPLIT_SEED)
+        joined = rows.join(split.select("match_id", "in_test"), "match_id")
+        _LABELLED_ROWS[key] = materialize(joined, "labelled-rows")
+    return _LABELLED_ROWS[key]
+
+
+def fitted_model(spark: SparkSession, data_dir: str, model_type: str, holdout: bool = True) -> modelling.FittedModel:
+    """The model fitted on the training split (or on every row), kept for scoring."""
+    if model_type not in modelling.MODEL_TYPES:
+        raise ValueError(f"unknown model_type {model_type!r}")
+    key = _session_key(spark, data_dir) + (model_type, holdout)
+    if key not in _FITTED:
+        rows = labelled_rows(spark, data_dir)
+        train = rows.where(~F.col("in_test")) if holdout else rows
+        model = modelling.fit(model_type, train, feat.NUMERIC_FEATURES)
+        model.n_train = train.count()
+        _FITTED[key] = model
+    return _FITTED[key]
+
+
+def test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return labelled_rows(spark, data_dir).where(F.col("in_test"))
+
+
+def model_input(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.model_input(match_features(spark, data_dir), feat.NUMERIC_FEATURES)
+
+
+def stratified_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    feats = match_features(spark, data_dir)
+    return sampling.stratified_split(feats, "match_id", "outcome", SPLIT_TEST_SIZE, SPLIT_SEED)
+
+
+def train_and_evaluate(spark: SparkSession, data_dir: str, model_type: str) -> DataFrame:
+    model = fitted_model(spark, data_dir, model_type)
+    return modelling.evaluate(model, test_rows(spark, data_dir))
+
+
+def train_and_evaluate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return train_and_evaluate(spark, data_dir, "rf")
+
+
+def train_and_evaluate_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return train_and_evaluate(spark, data_dir, "xgb")
+
+
+def holdout_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.holdout_scores(fitted_model(spark, data_dir, "rf"), test_rows(spark, data_dir))
+
+
+def holdout_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = holdout_probabilities(spark, data_dir)
+    return metrics.classification_report(scored, [], truth="true_outcome", predicted="prediction")
+
+
+def feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    return modelling.importance_table(spark, fitted_model(spark, data_dir, "rf"))
+
+
+def top_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    ranked = modelling.ranked_importances(feature_importances(spark, data_dir), top_n=15)
+    return ranked.select("rank", "feature", "importance")
+
+
+def boosted_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    table = modelling.importance_table(spark, fitted_model(spark, data_dir, "xgb"))
+    return modelling.ranked_importances(table).select("feature", "importance", "rank")
+
+
+def holdout_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = {c: f"prob_{c}" for c in OUTCOMES}
+    return profile.unpivot(holdout_probabilities(spark, data_dir), [], columns)
+
+
+def holdout_probability_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.describe(holdout_values(spark, data_dir), ["class"])
+
+
+def holdout_probability_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.histogram(holdout_values(spark, data_dir), ["class"], bins=20)
+
+
+def holdout_prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    scored = holdout_probabilities(spark, data_dir).select(
+        "match_id", "prob_away", "prob_draw", "prob_home", "true_outcome"
+    )
+    return sampling.seeded_sample(scored, "match_id", n=10, seed=42)
+
+
+# --- fixtures still to be played ---------------------------------------------------
+
+
+def upcoming_fixture_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return upcoming.upcoming_fixture_features(match_table_of(spark, data_dir), fixtures_of(spark, data_dir), FORM_WINDOW)
+
+
+def score_upcoming_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest fitted on every played match with features, applied once to each upcoming fixture."""
+    model = fitted_model(spark, data_dir, "rf", holdout=False)
+    feats = upcoming_fixture_features(spark, data_dir)
+    rows = feats.select(
+        "match_id", F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in feat.NUMERIC_FEATURES]).alias("features")
+    )
+    return model.score(rows).select("match_id", "prob_away", "prob_draw", "prob_home", "prediction")

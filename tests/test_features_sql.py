@@ -31,3 +31,19 @@ def test_query_matches_reference_sql(spark, request, which, name, sql):
     df = getattr(queries, name)(spark, data_dir)
     n = assert_matches_sql(df, data_dir, sql)
     assert n > 0
+
+
+@pytest.mark.parametrize("block_size", [25, 40, 97])
+def test_blocked_windows_agree_with_plain_windows(spark, sf001, block_size):
+    """Cutting each team's timeline into small blocks with a halo changes nothing."""
+    matches_df = queries.match_table_of(spark, sf001)
+    df = features.match_form_joined(matches_df, window=25, block_size=block_size)
+    assert_matches_sql(df, sf001, features.MATCH_FORM_JOINED_SQL)
+
+
+def test_short_window_frames(spark, sf001):
+    """A three-match window reads exactly the previous three rows."""
+    matches_df = queries.match_table_of(spark, sf001)
+    df = form.team_form(matches_df, window=3, block_size=5)
+    sql = "WITH" + form.team_form_ctes(3) + "\nSELECT " + ", ".join(form.TEAM_FORM_COLUMNS) + " FROM team_form"
+    assert_matches_sql(df, sf001, sql)
