@@ -220,3 +220,5 @@ FROM match_form_joined
 WHERE home_roll_xg IS NULL OR away_roll_xg IS NULL
 """
 )
+
+FEATURE_JOB_SQL = "WITH" + match_form_joined_ctes() + "\nSELECT * EXCLUDE (match_id) FROM match_features"

@@ -18,7 +18,10 @@ from matchform.operators import features as feat
 from matchform.operators import fixtures as fx
 from matchform.operators import form, market, matches, metrics, profile, quality, sampling, seasons, upcoming
 from matchform.plans import modelling
-from matchform.session import materialize
+from matchform.plans.feature_job import feature_table_summary as summarize_feature_table
+from matchform.plans.feature_job import run_feature_job
+from matchform.session import materialize, scratch_path
+from matchform.sources.feature_files import read_feature_table
 from matchform.sources import load_shots, read_shot_events, read_table, table_path
 
 FORM_WINDOW = 25
@@ -370,3 +373,36 @@ def score_upcoming_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
         "match_id", F.array(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in feat.NUMERIC_FEATURES]).alias("features")
     )
     return model.score(rows).select("match_id", "prob_away", "prob_draw", "prob_home", "prediction")
+
+
+# --- the batch feature job and the stored table ------------------------------------
+
+
+def feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the feature job into a fresh folder of the shared scratch area; returns the written table."""
+    output = scratch_path(spark, "feature-table")
+    return run_feature_job(spark, table_path(data_dir, "shot_events"), output, FORM_WINDOW)
+
+
+def load_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    output = scratch_path(spark, "feature-table")
+    run_feature_job(spark, table_path(data_dir, "shot_events"), output, FORM_WINDOW)
+    return read_feature_table(spark, output)
+
+
+def feature_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summarize_feature_table(feature_job(spark, data_dir))
+
+
+def feature_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every numeric model feature in long form: (feature, value)."""
+    columns = {c: c for c in feat.NUMERIC_FEATURES}
+    return profile.unpivot(match_features(spark, data_dir), [], columns, name="feature")
+
+
+def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.describe(feature_values(spark, data_dir), ["feature"])
+
+
+def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.approx_quartiles(feature_values(spark, data_dir), ["feature"])

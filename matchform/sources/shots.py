@@ -107,7 +107,7 @@ def bind_columns(raw: DataFrame, columns: list[tuple[str, T.DataType]], path: st
                 col = F.to_timestamp_ntz(col)
             elif isinstance(dtype, (T.LongType, T.IntegerType)):
                 # Integers written by a float-typed writer ("2.0") still parse.
-                col = F.try_cast(col, T.DoubleType())
+                col = col.try_cast(T.DoubleType())
         out.append(missing_as_null(col, dtype).alias(name))
     return raw.select(out)
 
