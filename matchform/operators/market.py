@@ -102,3 +102,10 @@ market_consensus AS (
 
 CLOSING_ODDS_SQL = "WITH" + closing_odds_ctes() + "\nSELECT * FROM closing_odds"
 MARKET_CONSENSUS_SQL = "WITH" + closing_odds_ctes() + "\nSELECT * FROM market_consensus"
+
+LATEST_ODDS_SQL = """
+SELECT match_id, bookmaker, odds_id, captured_at, odds_home, odds_draw, odds_away FROM (
+  SELECT *, row_number() OVER (PARTITION BY match_id, bookmaker ORDER BY captured_at DESC, odds_id DESC) AS rn
+  FROM bookmaker_odds)
+WHERE rn = 1
+"""

@@ -100,7 +100,11 @@ def match_table(shots: DataFrame, strict: bool = True) -> DataFrame:
     Missing statistics and scores are 0.  With ``strict`` a match whose rows
     all lack the kick-off or a team name fails the job.
     """
-    folded = _fold_versions(shots)
+    return match_table_from_versions(_fold_versions(shots), strict)
+
+
+def match_table_from_versions(folded: DataFrame, strict: bool = True) -> DataFrame:
+    """Step 2 of :func:`match_table`: folds per-version partial statistics into matches."""
     agg = folded.groupBy("match_id").agg(
         F.min("date").alias("date"),
         _earliest_value("home_team").alias("home_team"),

@@ -153,3 +153,5 @@ issues AS (
 )
 SELECT issue, CAST(n_rows AS BIGINT) AS n_rows, n_rows / (SELECT total FROM t) AS share FROM issues
 """
+
+LANDED_SHOTS_SQL = "SELECT * FROM shot_events WHERE match_id IS NOT NULL"

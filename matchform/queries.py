@@ -17,11 +17,13 @@ from matchform.functions.football import OUTCOMES
 from matchform.operators import features as feat
 from matchform.operators import fixtures as fx
 from matchform.operators import form, market, matches, metrics, profile, quality, sampling, seasons, upcoming
-from matchform.plans import modelling
+from matchform.plans import analysis, modelling, refresh
 from matchform.plans.feature_job import feature_table_summary as summarize_feature_table
 from matchform.plans.feature_job import run_feature_job
 from matchform.session import materialize, scratch_path
 from matchform.sources.feature_files import read_feature_table
+from matchform.streaming import odds as stream_odds
+from matchform.streaming import shots as stream_shots
 from matchform.sources import load_shots, read_shot_events, read_table, table_path
 
 FORM_WINDOW = 25
@@ -406,3 +408,73 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approx_quartiles(feature_values(spark, data_dir), ["feature"])
+
+
+# --- incremental refresh and streams ---------------------------------------------
+
+REFRESH_CUT = datetime(2025, 1, 1, 0, 0, 0)
+
+
+def incremental_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Builds the stored table from rows loaded before the cut, then applies the rest (twice)."""
+    root = scratch_path(spark, "feature-store")
+    events = load_shots_with_load_time(spark, data_dir)
+    cut = F.lit(REFRESH_CUT).cast("timestamp_ntz")
+    first = events.where(F.col("ingested_at") < cut).drop("ingested_at")
+    second = events.where(F.col("ingested_at") >= cut).drop("ingested_at")
+    refresh.refresh_features(spark, first, root, "before-cut", FORM_WINDOW)
+    refresh.refresh_features(spark, second, root, "from-cut", FORM_WINDOW)
+    return refresh.refresh_features(spark, second, root, "from-cut", FORM_WINDOW)
+
+
+def load_shots_with_load_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine feature-input columns plus ``ingested_at``."""
+    from matchform.sources.shots import FEATURE_INPUT_COLUMNS
+
+    events = shot_events_of(spark, data_dir)
+    return events.select(*[n for n, _ in FEATURE_INPUT_COLUMNS], "ingested_at").withColumn(
+        "xG", F.nanvl(F.col("xG"), F.lit(None).cast("double"))
+    )
+
+
+def stream_shot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the shot table into a landing table (rows with a match id) and a quarantine."""
+    root = scratch_path(spark, "shot-ingest")
+    stream_shots.ingest_shots(
+        spark, data_dir, f"{root}/landing", f"{root}/quarantine", f"{root}/checkpoints", file_glob="shot_events.parquet"
+    )
+    return spark.read.parquet(f"{root}/landing")
+
+
+def stream_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "match-stream")
+    stream_shots.maintain_match_table(
+        spark, data_dir, f"{root}/matches", f"{root}/checkpoint", file_glob="shot_events.parquet"
+    )
+    return stream_shots.current_match_table(spark, f"{root}/matches")
+
+
+def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "form-stream")
+    stream_shots.maintain_team_form(
+        spark, data_dir, f"{root}/matches", f"{root}/form", f"{root}/checkpoint", FORM_WINDOW, file_glob="shot_events.parquet"
+    )
+    return stream_shots.current_team_form(spark, f"{root}/form")
+
+
+def stream_latest_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "odds-stream")
+    stream_odds.maintain_latest_odds(spark, data_dir, f"{root}/odds", f"{root}/checkpoint", file_glob="bookmaker_odds.parquet")
+    return stream_odds.current_latest_odds(spark, f"{root}/odds")
+
+
+def forest_probability_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the forest, report metrics and top features, profile, histogram and sample its hold-out probabilities."""
+    top = modelling.ranked_importances(feature_importances(spark, data_dir), top_n=20)
+    return analysis.analysis_report(
+        train_and_evaluate_forest(spark, data_dir),
+        top,
+        holdout_probability_profile(spark, data_dir),
+        holdout_probability_histogram(spark, data_dir),
+        holdout_prediction_sample(spark, data_dir),
+    )
