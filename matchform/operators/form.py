@@ -262,3 +262,38 @@ SELECT match_id, team, is_home, roll_venue_points, roll_venue_goals_for, roll_ve
 FROM team_form
 """
 )
+
+
+def team_form_as_of_sql(as_of: str = "2026-01-05 00:00:00", window: int = DEFAULT_WINDOW) -> str:
+    """Reference SQL (DuckDB): each team's last ``window`` rows before ``as_of``."""
+    w = int(window)
+    cut = f"TIMESTAMP '{as_of}'"
+
+    def venue(flag: str, prefix: str) -> str:
+        return ", ".join(
+            f"avg({c}) FILTER (WHERE {flag} AND vback <= {w}) AS {prefix}_venue_{c}" for c in VENUE_VALUES
+        )
+
+    general = ", ".join(
+        f"avg({c}) FILTER (WHERE back <= {w}) AS roll_{c}"
+        for c in ["shots", "xg", "sot", "points", "goals_for", "goals_against"]
+    )
+    return (
+        "WITH"
+        + team_form_ctes(window)
+        + f""",
+before_cut AS (SELECT * FROM panel_points WHERE date < {cut}),
+ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY team ORDER BY date DESC, is_home ASC, match_id DESC) AS back,
+         row_number() OVER (PARTITION BY team, is_home ORDER BY date DESC, match_id DESC) AS vback
+  FROM before_cut
+)
+SELECT team, count(*) AS played, max(date) AS last_match, date_sub('day', max(date), {cut}) AS rest_days,
+       {general}, {venue('is_home', 'home')}, {venue('NOT is_home', 'away')}
+FROM ranked GROUP BY team
+"""
+    )
+
+
+TEAM_FORM_AS_OF_SQL = team_form_as_of_sql()

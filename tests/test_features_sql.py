@@ -18,6 +18,7 @@ CASES = [
     ("rest_days", form.REST_DAYS_SQL),
     ("rolling_form", form.ROLLING_FORM_SQL),
     ("rolling_venue_form", form.ROLLING_VENUE_FORM_SQL),
+    ("team_form_as_of", form.TEAM_FORM_AS_OF_SQL),
     ("match_form_joined", features.MATCH_FORM_JOINED_SQL),
     ("cold_start_matches", features.COLD_START_MATCHES_SQL),
     ("match_features", features.MATCH_FEATURES_SQL),
