@@ -19,6 +19,7 @@ from matchform.llm.mixing import mix_sources
 from matchform.llm.packing import pack_documents
 from matchform.llm.private_data import KINDS, count_kind, find_private_data, span_list
 from matchform.llm.simhash import near_duplicates
+from matchform.llm.suffix_dedup import drop_repeated_strings
 from matchform.llm.vector_dedup import near_duplicate_vectors
 
 # Id 2 ends a document in the packed sequences.
@@ -47,6 +48,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_k_inner_products(vectors, vectors.filter("vec_id % 100 = 0"), k=10)
 
 
+def repeated_string_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the bytes that go because 400-byte strings repeat, and what is left."""
+    cut = drop_repeated_strings(_table(spark, data_dir, "documents"), length=400)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def vector_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of vectors linked by a cosine of 0.9 or more."""
     return near_duplicate_vectors(_table(spark, data_dir, "embeddings"), min_cosine=0.9)
