@@ -154,7 +154,7 @@ def merge_runs(runs: list[tuple[list[int], list[bytes]]]) -> Iterator[tuple[int,
 def repeated_ranges(rows: list[tuple], suffixes: list[bytes], prefixes: list[int], length: int) -> list[tuple]:
     """Repeated ranges around anchors, given their suffixes' order.
 
-    A row is (doc_id, version, first, last, anchor, copies, bytes before the anchor).
+    A row is (owner, version, first, last, anchor, copies, bytes before the anchor).
     """
     bound = np.maximum(prefixes, [*prefixes[1:], 0])
     first, last, anchor = (np.array([r[i] for r in rows], dtype=np.int64) for i in (2, 3, 4))
@@ -193,44 +193,48 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, range_suffixes: in
     documents.  Suffixes are merged in independent parts of about ``range_suffixes``;
     those with equal beginnings stay together.
     """
-    texts = docs.select("doc_id", F.encode(F.coalesce("text", F.lit("")), "utf-8").alias("data"))
-    texts = texts.withColumn("version", F.xxhash64("data"))
+    # The join keys are never null, so both joins below can share one shuffle of the texts.
+    texts = docs.select(
+        "doc_id",
+        F.coalesce("doc_id", F.lit(0)).alias("owner"),
+        F.encode(F.coalesce("text", F.lit("")), "utf-8").alias("data"),
+    ).withColumn("version", F.xxhash64("data"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["doc_id", "version", "first", "last", "anchor", "near", "span"]
+        names = ["owner", "version", "first", "last", "anchor", "near", "span"]
         for batch in batches:
-            for doc_id, version, data in zip(batch["doc_id"], batch["version"], batch["data"]):
+            for owner, version, data in zip(batch["owner"], batch["version"], batch["data"]):
                 raw = np.frombuffer(data.as_buffer(), dtype=np.uint8)
                 if len(raw) >= length:
                     found = anchors(raw, length)
-                    same = [pa.repeat(x, len(found[0])) for x in (doc_id, version)]
+                    same = [pa.repeat(x, len(found[0])) for x in (owner, version)]
                     columns = [pa.array(c.astype(np.int32)) for c in found[:3]] + [pa.array(c) for c in found[3:]]
                     yield pa.RecordBatch.from_arrays(same + columns, names)
 
-    schema = "doc_id long, version long, first int, last int, anchor int, near long, span long"
+    schema = "owner long, version long, first int, last int, anchor int, near long, span long"
     places = materialize(texts.mapInArrow(scan, schema), "anchors")
     spans = places.groupBy("near", "span").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "version", "first", "last", "anchor")).alias("at")
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("owner", "version", "first", "last", "anchor")).alias("at")
     )
     spans = materialize(spans, "anchor-spans")
     whole = places.join(spans.filter("copies > 1").select("near", "span"), ["near", "span"], "left_semi")
-    whole = whole.select("doc_id", "version", F.col("first").alias("start"), (F.col("last") + length).alias("stop"))
+    whole = whole.select("owner", "version", F.col("first").alias("start"), (F.col("last") + length).alias("stop"))
 
     edges = spans.groupBy("near").agg(F.count(F.lit(1)).alias("n"), F.min("copies").alias("least")).filter("n > 1 and least = 1")
     open_spans = materialize(spans.join(edges, "near", "left_semi"), "open-spans")
     ranges = open_spans.count() // range_suffixes + 1
     open_spans = open_spans.select("at.*", "copies", F.pmod("near", F.lit(ranges)).cast("int").alias("range"))
-    by_doc = open_spans.groupBy("doc_id", "version").agg(
+    by_doc = open_spans.groupBy("owner", "version").agg(
         F.collect_list(F.struct("first", "last", "anchor", "copies", "range")).alias("spans")
     )
 
     def sort_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             runs: dict[int, list] = {}
-            for doc_id, version, data, found in zip(*(batch[c].to_pylist() for c in ("doc_id", "version", "data", "spans"))):
+            for owner, version, data, found in zip(*(batch[c].to_pylist() for c in ("owner", "version", "data", "spans"))):
                 for s in found:
                     first, last, anchor = s["first"], s["last"], s["anchor"]
-                    row = (doc_id, version, first, last, anchor, s["copies"], data[first:anchor])
+                    row = (owner, version, first, last, anchor, s["copies"], data[first:anchor])
                     runs.setdefault(s["range"], []).append((data[anchor : last + length], row))
             for number, run in runs.items():
                 run.sort()
@@ -239,10 +243,10 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, range_suffixes: in
                 made = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, run_types)], run_names)
                 yield made.append_column("run", pa.repeat(pa.scalar(xxhash.xxh64_intdigest(repr(run[0][1][:5])) >> 1, pa.int64()), len(run)))
 
-    run_names = ["range", "place", "shared", "rest", "doc_id", "version", "first", "last", "anchor", "copies", "before"]
+    run_names = ["range", "place", "shared", "rest", "owner", "version", "first", "last", "anchor", "copies", "before"]
     run_types = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
     run_schema = (
-        "range int, place int, shared int, rest binary, doc_id long, version long, first int, last int, anchor int, "
+        "range int, place int, shared int, rest binary, owner long, version long, first int, last int, anchor int, "
         "copies long, before binary, run long"
     )
 
@@ -256,17 +260,17 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, range_suffixes: in
             order.append(cuts[number] + place)
             suffixes.append(suffix)
             prefixes.append(prefix)
-        rows = list(zip(*(table[c].take(order).to_pylist() for c in ("doc_id", "version", "first", "last", "anchor", "copies", "before"))))
+        rows = list(zip(*(table[c].take(order).to_pylist() for c in ("owner", "version", "first", "last", "anchor", "copies", "before"))))
         found = zip(*repeated_ranges(rows, suffixes, prefixes, length))
         columns = list(found) or [[], [], [], []]
         return pa.Table.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
-            ["doc_id", "version", "start", "stop"],
+            ["owner", "version", "start", "stop"],
         )
 
-    runs = texts.join(by_doc, ["doc_id", "version"]).select("doc_id", "version", "data", "spans").mapInArrow(sort_runs, run_schema)
-    partial = runs.groupBy("range").applyInArrow(merge, "doc_id long, version long, start int, stop int")
-    cuts = whole.union(partial).groupBy("doc_id", "version").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("cuts"))
+    runs = texts.join(by_doc, ["owner", "version"]).select("doc_id", "owner", "version", "data", "spans").mapInArrow(sort_runs, run_schema)
+    partial = runs.groupBy("range").applyInArrow(merge, "owner long, version long, start int, stop int")
+    cuts = whole.union(partial).groupBy("owner", "version").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("cuts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -290,5 +294,5 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, range_suffixes: in
                 [pa.array(c, t) for c, t in zip(columns, types)], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
             )
 
-    joined = texts.join(cuts, ["doc_id", "version"], "left").select("doc_id", "data", "cuts")
+    joined = texts.join(cuts, ["owner", "version"], "left").select("doc_id", "data", "cuts")
     return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
