@@ -115,14 +115,15 @@ def match_table_from_versions(folded: DataFrame, strict: bool = True) -> DataFra
         *[F.sum(f"shot_xg_sum_{s}").alias(f"shot_xg_sum_{s}") for s in SIDES],
         *[F.sum(f"shots_on_target_{s}").alias(f"shots_on_target_{s}") for s in SIDES],
     )
-    date, home, away = F.col("date"), F.col("home_team"), F.col("away_team")
     if strict:
-        date, home, away = _required(date, "kick-off"), _required(home, "home team"), _required(away, "away team")
+        # A filter, so that the check also runs where a query drops the columns.
+        needed = {"date": "kick-off", "home_team": "home team", "away_team": "away team"}
+        agg = agg.where(F.forall(F.array(*[_required(F.col(c), what).isNotNull() for c, what in needed.items()]), lambda x: x))
     return agg.select(
         "match_id",
-        date.alias("date"),
-        home.alias("home_team"),
-        away.alias("away_team"),
+        "date",
+        "home_team",
+        "away_team",
         F.coalesce("home_goals", F.lit(0)).cast("bigint").alias("home_goals"),
         F.coalesce("away_goals", F.lit(0)).cast("bigint").alias("away_goals"),
         F.coalesce("shots_a", F.lit(0)).cast("bigint").alias("shots_a"),

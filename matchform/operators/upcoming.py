@@ -81,8 +81,10 @@ def upcoming_fixture_features(
     by_kind = with_positions(
         rows, ["team", "scope", "_fixture"], timeline_order(), name="_own", size_name="_own_n", label="upcoming-kind"
     )
+    # A fixture comes before the played rows of its own match, whose result it must not know.
+    fixtures_first = [*timeline_order(), ~F.col("_fixture")]
     both = with_positions(
-        by_kind, ["team", "scope"], timeline_order(), name="_all", size_name="_all_n", label="upcoming-all"
+        by_kind, ["team", "scope"], fixtures_first, name="_all", size_name="_all_n", label="upcoming-all"
     )
     # Played rows: rank among played rows.  Fixtures: played rows before it, plus one.
     rk = F.when(F.col("_fixture"), F.col("_all") - F.col("_own") + F.lit(1)).otherwise(F.col("_own"))

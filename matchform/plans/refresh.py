@@ -67,11 +67,12 @@ def stored_features(spark: SparkSession, root: str) -> DataFrame:
     return changelog.latest(spark, f"{root.rstrip('/')}/features", ["match_id"], KEYED_FEATURE_COLUMNS)
 
 
-def _stored_partials(spark: SparkSession, root: str) -> DataFrame | None:
+def _stored_partials(spark: SparkSession, root: str, batch: int) -> DataFrame | None:
+    """Statistics of the committed runs: what a stopped run left under this number is not read."""
     log = f"{root.rstrip('/')}/partials"
     if not changelog.has_log(spark, log):
         return None
-    return changelog.latest(spark, log, PARTIAL_KEYS, PARTIAL_KEYS + PARTIAL_VALUES)
+    return changelog.latest(spark, log, PARTIAL_KEYS, PARTIAL_KEYS + PARTIAL_VALUES, before=batch)
 
 
 def refresh_features(
@@ -80,14 +81,15 @@ def refresh_features(
     """Applies one load of shot rows (the nine feature-input columns) to the stored table.
 
     Returns the stored feature table after the run.  Safe to repeat: a run
-    id that was committed before is not applied again.
+    id that was committed before is not applied again, and a run that was
+    stopped at any point starts over from the last committed state.
     """
     root = root.rstrip("/")
     if _committed(spark, root, run_id):
         return stored_features(spark, root)
     batch = _run_number(spark, root)
     fresh = _fold_versions(new_shots)
-    old = _stored_partials(spark, root)
+    old = _stored_partials(spark, root, batch)
     touched_ids = fresh.select("match_id").distinct()
     if old is None:
         merged = fresh
@@ -100,7 +102,8 @@ def refresh_features(
     changelog.write_changes(merged.select(*PARTIAL_KEYS, *PARTIAL_VALUES), f"{root}/partials", batch)
 
     partials = changelog.latest(spark, f"{root}/partials", PARTIAL_KEYS, PARTIAL_KEYS + PARTIAL_VALUES)
-    matches = match_table_from_versions(partials)
+    # A match waits until some load has brought its kick-off and both teams.
+    matches = match_table_from_versions(partials, strict=False).dropna(subset=["date", "home_team", "away_team"])
     changed = matches.join(touched_ids, "match_id", "left_semi")
     teams = changed.select(F.explode(F.array("home_team", "away_team")).alias("team"))
     if old_matches is not None:
@@ -117,7 +120,9 @@ def refresh_features(
     timelines = involving(matches, neighbours)
     feats = match_features(timelines, window).join(affected.select("match_id"), "match_id", "left_semi")
     previous_ids = (
-        stored_features(spark, root).select("match_id")
+        changelog.latest(
+            spark, f"{root}/features", ["match_id"], KEYED_FEATURE_COLUMNS, before=batch
+        ).select("match_id")
         if changelog.has_log(spark, f"{root}/features")
         else spark.createDataFrame([], "match_id bigint")
     )

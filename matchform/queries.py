@@ -441,7 +441,7 @@ def stream_shot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the shot table into a landing table (rows with a match id) and a quarantine."""
     root = scratch_path(spark, "shot-ingest")
     stream_shots.ingest_shots(
-        spark, data_dir, f"{root}/landing", f"{root}/quarantine", f"{root}/checkpoints", file_glob="shot_events.parquet"
+        spark, f"{data_dir}/shot_events.parquet*", f"{root}/landing", f"{root}/quarantine", f"{root}/checkpoints"
     )
     return spark.read.parquet(f"{root}/landing")
 
@@ -449,7 +449,7 @@ def stream_shot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "match-stream")
     stream_shots.maintain_match_table(
-        spark, data_dir, f"{root}/matches", f"{root}/checkpoint", file_glob="shot_events.parquet"
+        spark, f"{data_dir}/shot_events.parquet*", f"{root}/matches", f"{root}/checkpoint"
     )
     return stream_shots.current_match_table(spark, f"{root}/matches")
 
@@ -457,14 +457,14 @@ def stream_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "form-stream")
     stream_shots.maintain_team_form(
-        spark, data_dir, f"{root}/matches", f"{root}/form", f"{root}/checkpoint", FORM_WINDOW, file_glob="shot_events.parquet"
+        spark, f"{data_dir}/shot_events.parquet*", f"{root}/matches", f"{root}/form", f"{root}/checkpoint", FORM_WINDOW
     )
     return stream_shots.current_team_form(spark, f"{root}/form")
 
 
 def stream_latest_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "odds-stream")
-    stream_odds.maintain_latest_odds(spark, data_dir, f"{root}/odds", f"{root}/checkpoint", file_glob="bookmaker_odds.parquet")
+    stream_odds.maintain_latest_odds(spark, f"{data_dir}/bookmaker_odds.parquet*", f"{root}/odds", f"{root}/checkpoint")
     return stream_odds.current_latest_odds(spark, f"{root}/odds")
 
 

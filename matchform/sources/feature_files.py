@@ -33,7 +33,8 @@ FEATURE_TABLE_COLUMNS: list[tuple[str, T.DataType]] = [
 def write_feature_table(features: DataFrame, path: str) -> None:
     """Writes the table with a header row, replacing any earlier output at ``path``."""
     cols = [name for name, _ in FEATURE_TABLE_COLUMNS]
-    features.select(*cols).write.mode("overwrite").option("header", True).csv(path)
+    out = features.select(*cols).write.mode("overwrite").option("header", True)
+    out.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
@@ -42,5 +43,5 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     Empty fields and the tokens NA, NaN and null read as NULL.  A missing
     path or a missing column is an error.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("inferSchema", False).option("multiLine", True).csv(path)
     return bind_columns(raw, FEATURE_TABLE_COLUMNS, path, text=True)

@@ -55,7 +55,7 @@ FEATURE_INPUT_COLUMNS: list[tuple[str, T.DataType]] = [
 ]
 
 # Text tokens that a headed text file uses for a missing value.
-MISSING_TOKENS = ["", "NA", "NaN", "nan", "null", "NULL", "None"]
+MISSING_TOKENS = ["", "NA", "NaN", "null"]
 
 
 def _require_columns(found: list[str], required: list[str], path: str) -> None:
@@ -106,8 +106,8 @@ def bind_columns(raw: DataFrame, columns: list[tuple[str, T.DataType]], path: st
             if isinstance(dtype, T.TimestampNTZType):
                 col = F.to_timestamp_ntz(col)
             elif isinstance(dtype, (T.LongType, T.IntegerType)):
-                # Integers written by a float-typed writer ("2.0") still parse.
-                col = col.try_cast(T.DoubleType())
+                # Integers written by a float-typed writer ("2.0") still parse; anything else is an error.
+                col = F.coalesce(col.try_cast(T.LongType()), col.cast(T.DoubleType()).cast(T.LongType()))
         out.append(missing_as_null(col, dtype).alias(name))
     return raw.select(out)
 

@@ -43,9 +43,13 @@ def has_log(spark: SparkSession, log_path: str) -> bool:
     return bool(fs.exists(path)) and len(fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{log_path.rstrip('/')}/{BATCH_COLUMN}=*"))) > 0
 
 
-def latest(spark: SparkSession, log_path: str, keys: list[str], columns: list[str]) -> DataFrame:
-    """The newest non-deleted version of each key."""
+def latest(
+    spark: SparkSession, log_path: str, keys: list[str], columns: list[str], before: int | None = None
+) -> DataFrame:
+    """The newest non-deleted version of each key, as of the batches numbered below ``before`` if given."""
     log = spark.read.parquet(log_path)
+    if before is not None:
+        log = log.where(F.col(BATCH_COLUMN).cast("bigint") < before)
     values = [c for c in columns if c not in keys]
     newest = log.groupBy(*keys).agg(
         F.max(F.struct(F.col(BATCH_COLUMN), F.col(DELETED_COLUMN), *[F.col(c) for c in values])).alias("_v")

@@ -170,7 +170,7 @@ def maintain_team_form(
         current = current_match_table(spark, table_log)
         teams = changed.select(F.explode(F.array("home_team", "away_team")).alias("team"))
         previous = (
-            changelog.latest(spark, form_log, ["match_id", "is_home"], TEAM_FORM_COLUMNS).join(
+            changelog.latest(spark, form_log, ["match_id", "is_home"], TEAM_FORM_COLUMNS, before=batch_id).join(
                 changed.select("match_id"), "match_id"
             ).select("team")
             if changelog.has_log(spark, form_log)
