@@ -108,7 +108,10 @@ def mix_sources(
         "source_size",
         "target",
         F.ceil(F.col("n_docs") / shard_docs).alias("n_shards"),
-        F.floor(F.col("source_size") * F.lit(float(most)) / block_words).alias("most_blocks"),
+        # Blocks that a capped source cannot take do not go to the others beyond their targets.
+        F.least(
+            F.floor(F.col("source_size") * F.lit(float(most)) / block_words), F.ceil(F.col("target") / block_words)
+        ).alias("most_blocks"),
         F.round(F.sum("target").over(everything) / block_words).cast("long").alias("all_blocks"),
     )
     quotas = apportion(targets, [], "target", "all_blocks", "most_blocks").select(
