@@ -45,10 +45,14 @@ class WordEncoder:
 
     def _learn(self, new: list[bytes]) -> None:
         ids, counts = [], []
-        groups = [[w.decode("utf-8", "replace") for w in new[i : i + 256]] for i in range(0, len(new), 256)]
-        for group, found in zip(groups, self.tokenizer.encode_batch(groups, is_pretokenized=True, add_special_tokens=False)):
+        for i in range(0, len(new), 256):
+            group = [w.decode("utf-8", "replace") for w in new[i : i + 256]]
+            # One text of many words costs less than as many texts; offsets tell whose an id is.
+            found = self.tokenizer.encode(" ".join(group), add_special_tokens=False)
+            ends = np.cumsum([len(w) + 1 for w in group])
+            places = np.fromiter((start for start, _ in found.offsets), dtype=np.int64, count=len(found))
             ids.append(np.array(found.ids, dtype="<u4"))
-            counts.append(np.bincount(np.array(found.word_ids, dtype=np.int64), minlength=len(group)))
+            counts.append(np.bincount(np.searchsorted(ends, places, side="right"), minlength=len(group)))
         self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
         self._ids = np.concatenate([self._ids, *ids])
         self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(np.concatenate(counts))])
