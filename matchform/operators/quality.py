@@ -31,23 +31,35 @@ def row_issues() -> list[tuple[str, Column]]:
     ]
 
 
-def distinct_versions(events: DataFrame) -> DataFrame:
-    """Distinct shot rows over all columns with their multiplicity ``_copies``.
+def row_digests(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes of a whole row, so that long columns need no shuffle.
 
-    Grouping treats NULL as equal to NULL and NaN as equal to NaN.
+    The hashes skip NULLs, so which columns are NULL is hashed as well.
     """
-    return events.groupBy(*SHOT_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    nulls = F.concat(*[F.when(F.col(c).isNull(), F.lit("1")).otherwise(F.lit("0")) for c in columns])
+    return [F.xxhash64(F.lit(seed), nulls, *columns).alias(f"_digest{seed}") for seed in (1, 2)]
+
+
+def distinct_versions(events: DataFrame, *aggregates: Column) -> DataFrame:
+    """Distinct shot rows as ``shot_id`` and digests, with their multiplicity ``_copies``.
+
+    NULL equals NULL and NaN equals NaN.  ``aggregates`` are added per version.
+    """
+    return events.groupBy("shot_id", *row_digests(SHOT_COLUMNS)).agg(F.count(F.lit(1)).alias("_copies"), *aggregates)
 
 
 def shot_quality_report(events: DataFrame) -> DataFrame:
     """Rows with each kind of problem, with their share of all rows (nine rows, always)."""
-    versions = distinct_versions(events)
-    copies = F.col("_copies")
-    totals = versions.agg(
-        F.sum(copies).alias("_total"),
-        F.count(F.lit(1)).alias("_distinct_rows"),
-        F.count_distinct("shot_id").alias("_distinct_ids"),
-        *[F.sum(F.when(cond, copies).otherwise(F.lit(0))).alias(name) for name, cond in row_issues()],
+    per_version = distinct_versions(events, *[F.count_if(cond).alias(name) for name, cond in row_issues()])
+    names = [name for name, _ in row_issues()]
+    per_shot = per_version.groupBy("shot_id").agg(
+        F.sum("_copies").alias("_copies"), F.count(F.lit(1)).alias("_versions"), *[F.sum(n).alias(n) for n in names]
+    )
+    totals = per_shot.agg(
+        F.sum("_copies").alias("_total"),
+        F.sum("_versions").alias("_distinct_rows"),
+        F.count("shot_id").alias("_distinct_ids"),
+        *[F.sum(n).alias(n) for n in names],
     )
     issues = [F.struct(F.lit(name).alias("issue"), F.col(name).cast("bigint").alias("n_rows")) for name, _ in row_issues()]
     issues.append(
@@ -66,7 +78,7 @@ def shot_quality_report(events: DataFrame) -> DataFrame:
 
 def repeated_shot_rows(events: DataFrame) -> DataFrame:
     """Shots delivered more than once: copies, distinct versions and load times."""
-    versions = distinct_versions(events)
+    versions = distinct_versions(events, F.any_value("ingested_at").alias("ingested_at"))
     per_shot = versions.groupBy("shot_id").agg(
         F.sum("_copies").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_versions"),
@@ -102,13 +114,18 @@ def team_name_variants(events: DataFrame) -> DataFrame:
 
 
 def match_identity_conflicts(shots: DataFrame) -> DataFrame:
-    """Matches whose rows disagree about, or all lack, kick-off, teams or score."""
+    """Matches whose rows disagree about, or all lack, kick-off, teams or score.
+
+    Shots are first reduced to the few attribute versions of their match.
+    """
     cols = ["date", "home_team", "away_team", "home_goals", "away_goals"]
     names = ["n_dates", "n_home_teams", "n_away_teams", "n_home_goals", "n_away_goals"]
     per_match = (
         shots.where(F.col("match_id").isNotNull())
+        .select("match_id", *cols)
+        .distinct()
         .groupBy("match_id")
-        .agg(*[F.count_distinct(c).alias(n) for c, n in zip(cols, names)])
+        .agg(*[F.size(F.collect_set(c)).cast("bigint").alias(n) for c, n in zip(cols, names)])
     )
     bad = None
     for n in names:

@@ -123,7 +123,12 @@ def fixtures_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_fixture_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fx.latest_fixture_state(fixtures_of(spark, data_dir))
+    """Merges the fixture feed into a state table; the newest version of a match wins."""
+    root = scratch_path(spark, "fixture-state")
+    stream_odds.maintain_fixture_state(
+        spark, f"{data_dir}/fixtures.parquet*", f"{root}/fixtures", f"{root}/checkpoint"
+    )
+    return stream_odds.current_fixture_state(spark, f"{root}/fixtures")
 
 
 def shot_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,7 +267,10 @@ _FITTED: dict = {}
 
 
 def _session_key(spark: SparkSession, data_dir: str) -> tuple:
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+    """Changes with the session and with the files of the shot feed."""
+    files = spark.read.format("binaryFile").load(table_path(data_dir, "shot_events"))
+    stamp = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), *stamp)
 
 
 def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
