@@ -15,13 +15,13 @@ here never place a whole group in one task:
     folder, so every consumer reads the same tags even after a lost
     executor forces a recomputation.
 
-``trailing_means``
-    The mean of each value over the previous 1..``window`` rows of the
-    group.  Rows are cut into blocks of ``block_size`` consecutive
-    positions; the last ``window`` rows of each block are copied into the
-    next block as a read-only halo, and the window runs per (group, block).
-    No window partition exceeds ``block_size + window`` rows, whatever the
-    skew, and the halo costs ``window / block_size`` extra rows.
+``block_halo``
+    Prepares windows over the previous ``window`` rows.  Rows are cut into
+    blocks of ``block_size`` consecutive positions; the last ``window`` rows of
+    each block are copied into the next block as a read-only halo, and the
+    window runs per (group, block).  No window partition exceeds
+    ``block_size + window`` rows, whatever the skew, and the halo costs
+    ``window / block_size`` extra rows.
 """
 
 from __future__ import annotations
@@ -118,21 +118,3 @@ def block_halo(
 def trailing_window(group_cols: list[str], position_col: str) -> Window:
     """Window over a block-halo frame: a group's block in position order."""
     return Window.partitionBy(*group_cols, "_mf_block").orderBy(position_col)
-
-
-def trailing_means(
-    df: DataFrame,
-    group_cols: list[str],
-    position_col: str,
-    size_col: str,
-    value_cols: list[str],
-    window: int,
-    prefix: str = "roll_",
-    block_size: int = DEFAULT_BLOCK_SIZE,
-) -> DataFrame:
-    """Adds ``prefix + c``: the mean of ``c`` over the previous 1..``window``
-    rows of the group (the current row excluded; NULL for the first row)."""
-    expanded = block_halo(df, position_col, size_col, window, block_size)
-    w = trailing_window(group_cols, position_col).rowsBetween(-window, -1)
-    rolled = expanded.select("*", *[F.avg(c).over(w).alias(f"{prefix}{c}") for c in value_cols])
-    return rolled.where(F.col("_mf_halo") == 0).drop("_mf_halo", "_mf_block")

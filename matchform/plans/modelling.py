@@ -23,14 +23,17 @@ from dataclasses import dataclass, field
 
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchform.functions.football import OUTCOMES
 from matchform.functions.probability import pick
 from matchform.operators.metrics import forecast_scores
+from matchform.operators.ordinal import with_positions
+from matchform.operators.sampling import stratified_split
 from matchform.session import materialize
+from matchform.sources.feature_files import read_training_table
 
 KEY_COLUMNS = ("match_id",)
 LABEL = "outcome"
@@ -224,6 +227,40 @@ def evaluate(model: FittedModel, test: DataFrame, n_train: int | None = None) ->
     )
 
 
+def train_from_feature_table(
+    spark: SparkSession, path: str, model_type: str = "rf", test_size: float = 0.2, seed: int = 42, **overrides
+) -> tuple[FittedModel, DataFrame]:
+    """Trains and evaluates on a stored feature table, using every numeric column it holds.
+
+    The table needs no key: rows are numbered in the order of their contents'
+    hashes, so the split depends on the contents and ``seed`` alone.  Missing
+    numbers count as 0.  Returns the model and one row with ``model_type``,
+    ``n_train``, ``n_test``, ``feature_names``, ``accuracy`` and ``log_loss``.
+    """
+    if model_type not in MODEL_TYPES:
+        raise ValueError(f"unknown model_type {model_type!r}; expected one of {MODEL_TYPES}")
+    table = read_training_table(spark, path, LABEL)
+    names = numeric_feature_names(table)
+    vector = F.array(*[F.coalesce(F.col(f"`{c}`").cast("double"), F.lit(0.0)) for c in names])
+    contents = F.to_json(F.struct(*[F.col(f"`{c}`") for c in table.columns]))
+    rows = table.select(
+        vector.alias("features"),
+        F.col(LABEL).alias("label"),
+        label_index(F.col(LABEL)).alias("label_index"),
+        F.xxhash64(contents).alias("_hash1"),
+        F.xxhash64(F.lit(seed), contents).alias("_hash2"),
+    )
+    rows = with_positions(rows, [], ["_hash1", "_hash2"], name="match_id", label="training-table")
+    split = stratified_split(rows, "match_id", "label", test_size, seed).select("match_id", "in_test")
+    rows = materialize(rows.join(split, "match_id"), "split-rows")
+    train = rows.where(~F.col("in_test"))
+    model = fit(model_type, train, names, **overrides)
+    model.n_train = train.count()
+    scores = evaluate(model, rows.where("in_test"))
+    listed = F.array(*[F.lit(n) for n in names]).alias("feature_names")
+    return model, scores.select("model_type", "n_train", "n_test", listed, "accuracy", "log_loss")
+
+
 def importance_table(spark, model: FittedModel) -> DataFrame:
     """(feature, importance) for every model feature."""
     schema = T.StructType([T.StructField("feature", T.StringType()), T.StructField("importance", T.DoubleType())])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from matchform.functions.football import OUTCOMES
 from matchform.operators import features as feat
 from matchform.operators import fixtures as fx
-from matchform.operators import form, market, matches, metrics, profile, quality, sampling, seasons, upcoming
+from matchform.operators import form, market, matches, meetings, metrics, profile, quality, sampling, seasons, upcoming
 from matchform.plans import analysis, modelling, refresh
 from matchform.plans.feature_job import feature_table_summary as summarize_feature_table
 from matchform.plans.feature_job import run_feature_job
@@ -95,6 +95,10 @@ def match_form_joined(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.match_form_joined(match_table_of(spark, data_dir), FORM_WINDOW)
 
 
+def head_to_head_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    return meetings.head_to_head_form(match_table_of(spark, data_dir))
+
+
 def cold_start_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.cold_start_matches(match_table_of(spark, data_dir), FORM_WINDOW)
 

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from matchform.sources.shots import bind_columns
+from matchform.sources.shots import MISSING_TOKENS, bind_columns
 
 _SIDE = [
     "roll_xg",
@@ -30,9 +31,12 @@ FEATURE_TABLE_COLUMNS: list[tuple[str, T.DataType]] = [
 ]
 
 
-def write_feature_table(features: DataFrame, path: str) -> None:
-    """Writes the table with a header row, replacing any earlier output at ``path``."""
-    cols = [name for name, _ in FEATURE_TABLE_COLUMNS]
+def write_feature_table(features: DataFrame, path: str, extra: tuple[str, ...] = ()) -> None:
+    """Writes the table with a header row, replacing any earlier output at ``path``.
+
+    The columns named in ``extra`` follow the fixed ones.
+    """
+    cols = [name for name, _ in FEATURE_TABLE_COLUMNS] + list(extra)
     out = features.select(*cols).write.mode("overwrite").option("header", True)
     out.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
@@ -43,5 +47,30 @@ def read_feature_table(spark: SparkSession, path: str) -> DataFrame:
     Empty fields and the tokens NA, NaN and null read as NULL.  A missing
     path or a missing column is an error.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).option("multiLine", True).csv(path)
-    return bind_columns(raw, FEATURE_TABLE_COLUMNS, path, text=True)
+    return bind_columns(_read_text(spark, path), FEATURE_TABLE_COLUMNS, path, text=True)
+
+
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("header", True).option("inferSchema", False).option("multiLine", True).csv(path)
+
+
+def read_training_table(spark: SparkSession, path: str, label: str = "outcome") -> DataFrame:
+    """Reads any headed feature file with all its columns, in file order.
+
+    Columns of the stored feature table have its types.  Any other column is a
+    double if all its values are numbers, at least one of them present, and text
+    otherwise.  A missing path or label column is an error.
+    """
+    raw = _read_text(spark, path)
+    if label not in raw.columns:
+        raise ValueError(f"{path} lacks the column {label!r}")
+    types = dict(FEATURE_TABLE_COLUMNS)
+    others = [c for c in raw.columns if c not in types]
+    if others:
+        cells = {c: F.col(f"`{c}`") for c in others}
+        present = {c: cell.isNotNull() & ~cell.isin(MISSING_TOKENS) for c, cell in cells.items()}
+        numeric = raw.agg(
+            *[F.bool_and(F.when(present[c], cells[c].try_cast("double").isNotNull())).alias(c) for c in others]
+        ).first()
+        types |= {c: T.DoubleType() if numeric[i] else T.StringType() for i, c in enumerate(others)}
+    return bind_columns(raw, [(c, types[c]) for c in raw.columns], path, text=True)

@@ -172,3 +172,15 @@ def test_preview_takes_the_first_rows(spark, sf001):
     sql = metrics.FORECASTS_WITH_OUTCOMES_SQL + "\nORDER BY match_id, forecast_id LIMIT 5"
     _, rows = duckdb_rows(sf001, sql)
     assert got == [r[0] for r in rows]
+
+
+def test_approximate_forecast_quartiles_stay_near_their_rank(spark, sf001):
+    for r in queries.approx_forecast_quantiles(spark, sf001).collect():
+        _, rows = duckdb_rows(
+            sf001, f"SELECT prob_{r['class']} FROM match_forecasts WHERE forecaster = '{r['forecaster']}'"
+        )
+        values = [v for (v,) in rows if v is not None]
+        assert r["count"] == len(values)
+        for p, q in ((0.25, r["q25"]), (0.5, r["q50"]), (0.75, r["q75"])):
+            below, upto = sum(v < q for v in values), sum(v <= q for v in values)
+            assert below - 2 <= p * len(values) * 1.001 + 1 and upto + 2 >= p * len(values) * 0.999 - 1
