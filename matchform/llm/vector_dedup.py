@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +25,14 @@ from matchform.operators.ordinal import with_positions
 from matchform.session import materialize
 
 HASH_BITS = 62
+# A block holds this many windows of places, and the last window of the block before it.
+BLOCK_WINDOWS = 8
+
+
+def _matrix(vectors: pa.ListArray, rows: np.ndarray) -> np.ndarray:
+    """The chosen vectors, all of one length, in double precision."""
+    flat = vectors.take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False)
+    return flat.astype(np.float64).reshape(len(rows), -1)
 
 
 def near_duplicate_vectors(
@@ -38,9 +47,8 @@ def near_duplicate_vectors(
     places in any pass is missed.  Vectors that are null, empty, all zero or hold
     null or non-finite components, and vectors of other lengths, link with nothing.
     """
-    values = F.col("embedding").cast("array<double>")
     keyed = vectors.select(
-        "vec_id", values.alias("embedding"), F.xxhash64("embedding").alias("h1"), F.xxhash64(F.lit(1), "embedding").alias("h2")
+        "vec_id", "embedding", F.xxhash64("embedding").alias("h1"), F.xxhash64(F.lit(1), "embedding").alias("h2")
     )
     able = usable(F.col("embedding")) & F.exists("embedding", lambda x: x != 0)
     folded = keyed.filter(able).groupBy("h1", "h2").agg(
@@ -52,14 +60,13 @@ def near_duplicate_vectors(
         planes: dict[int, np.ndarray] = {}
         powers = 1 << np.arange(HASH_BITS - 1, -1, -1, dtype=np.int64)
         for batch in batches:
-            ids, rows = batch["id"].to_numpy(), [np.array(v) for v in batch["embedding"].to_pylist()]
-            keys = np.empty((len(rows), passes), dtype=np.int64)
-            sizes = np.array([len(v) for v in rows])
+            ids, sizes = batch["id"].to_numpy(), pc.list_value_length(batch["embedding"]).to_numpy()
+            keys = np.empty((len(ids), passes), dtype=np.int64)
             for dims in np.unique(sizes):
                 if dims not in planes:
                     planes[dims] = np.random.default_rng([seed, dims]).normal(size=(dims, passes * HASH_BITS))
                 same = np.flatnonzero(sizes == dims)
-                signs = np.stack([rows[i] for i in same]) @ planes[dims] > 0
+                signs = _matrix(batch["embedding"], same) @ planes[dims] > 0
                 keys[same] = signs.reshape(len(same), passes, HASH_BITS) @ powers
             columns = [np.repeat(ids, passes), np.tile(np.arange(passes), len(ids)), np.repeat(sizes, passes), keys.ravel()]
             yield pa.RecordBatch.from_arrays(
@@ -72,38 +79,50 @@ def near_duplicate_vectors(
     places = placed.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("pass", "position"))).alias("places"))
     places = places.withColumn("places", F.col("places.position"))
 
-    # Each block of places also gets the block before it, so every pair in reach shares a block.
+    # Each block also gets the last window of the block before it, so every pair in reach shares a block.
+    block_size = BLOCK_WINDOWS * window
     spread = folded.join(places, "id").select("id", "copies", "embedding", "places", F.posexplode("places").alias("pass", "place"))
-    spread = spread.withColumn("own_block", F.floor(F.col("place") / window)).withColumn(
-        "block", F.explode(F.array(F.col("own_block"), F.col("own_block") + 1))
+    block = F.floor(F.col("place") / block_size)
+    last_window = F.col("place") % block_size >= block_size - window
+    spread = spread.withColumn("own_block", block).select(
+        "id",
+        "copies",
+        "embedding",
+        F.slice("places", F.lit(1), F.col("pass") + 1).alias("places"),
+        "pass",
+        "own_block",
+        F.explode(F.when(last_window, F.array(block, block + 1)).otherwise(F.array(block))).alias("block"),
     )
 
     def compare(key: tuple, table: pa.Table) -> pa.Table:
         turn, block = key[0].as_py(), key[1].as_py()
         ids, copies = table["id"].to_numpy(), table["copies"].to_numpy()
-        places = np.array(table["places"].to_pylist())
+        places = _matrix(table["places"].combine_chunks(), np.arange(len(ids))).astype(np.int64)
         own = table["own_block"].to_numpy() == block
-        rows = [np.array(v) for v in table["embedding"].to_pylist()]
-        sizes = np.array([len(v) for v in rows])
+        vectors = table["embedding"].combine_chunks()
+        sizes = pc.list_value_length(vectors).to_numpy()
         links, forest = np.zeros(len(ids), dtype=np.int64), Forest(len(ids))
         for dims in np.unique(sizes[own]):
-            all_rows = np.flatnonzero(sizes == dims)
-            new_rows = all_rows[own[all_rows]]
-            units = np.stack([rows[i] for i in all_rows])
+            rows = np.flatnonzero(sizes == dims)
+            # Vectors of one length lie side by side, so neighbours here are neighbours in the pass.
+            rows = rows[np.argsort(places[rows, turn])]
+            units = _matrix(vectors, rows)
             units /= np.abs(units).max(axis=1, keepdims=True)
             units /= np.linalg.norm(units, axis=1, keepdims=True)
-            a, b = np.nonzero(units[own[all_rows]] @ units.T >= min_cosine)
-            a, b = new_rows[a], all_rows[b]
-            # Within the own block each pair shows twice; keep the one with the later row first.
-            gap = places[a, turn] - places[b, turn]
-            once = (gap > 0) & (gap <= window)
-            a, b = a[once], b[once]
-            forest.link(a, b)
-            for earlier in range(turn):
-                new = np.abs(places[a, earlier] - places[b, earlier]) > window
-                a, b = a[new], b[new]
-            np.add.at(links, a, copies[b])
-            np.add.at(links, b, copies[a])
+            for at in range(0, len(rows), window):
+                begin = max(at - window, 0)
+                a, b = np.nonzero(units[at : at + window] @ units[begin : at + window].T >= min_cosine)
+                a, b = rows[at + a], rows[begin + b]
+                # Each pair is counted once, from its later row, in that row's own block.
+                gap = places[a, turn] - places[b, turn]
+                once = own[a] & (gap > 0) & (gap <= window)
+                a, b = a[once], b[once]
+                forest.link(a, b)
+                for earlier in range(turn):
+                    new = np.abs(places[a, earlier] - places[b, earlier]) > window
+                    a, b = a[new], b[new]
+                np.add.at(links, a, copies[b])
+                np.add.at(links, b, copies[a])
         counted, joined = np.flatnonzero(links), forest.members()
         return pa.Table.from_arrays(
             [

@@ -53,3 +53,11 @@ def test_empty_tables_give_empty_results(vectors):
     assert near_duplicate_vectors(none).count() == 0
     assert top_k_inner_products(none, none).count() == 0
     assert top_k_inner_products(none, vectors).count() == 0
+
+
+def test_links_do_not_depend_on_the_size_of_blocks(vectors, monkeypatch):
+    found = []
+    for windows in (1, 1000):
+        monkeypatch.setattr("matchform.llm.vector_dedup.BLOCK_WINDOWS", windows)
+        found.append(sorted(map(tuple, near_duplicate_vectors(vectors, passes=4, window=20).collect())))
+    assert found[0] == found[1]
