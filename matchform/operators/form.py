@@ -93,6 +93,21 @@ def team_match_panel(matches: DataFrame) -> DataFrame:
     )
 
 
+def rows_that_can_change(matches: DataFrame, versions: DataFrame) -> DataFrame:
+    """Timeline rows (``match_id``, ``team``) whose form can differ after some matches changed.
+
+    ``versions`` holds the changed matches as they were and as they are.  Form
+    looks only backwards, so a team's rows before its earliest changed kick-off stay.
+    """
+
+    # Missing kick-offs come first on timelines, and also when structs are compared.
+    def sides(table: DataFrame) -> DataFrame:
+        return table.select("match_id", F.struct("date").alias("at"), F.explode(F.array("home_team", "away_team")).alias("team"))
+
+    since = sides(versions).groupBy("team").agg(F.min("at").alias("since"))
+    return sides(matches).join(since, "team").where(F.col("at") >= F.col("since")).select("match_id", "team").distinct()
+
+
 def scoped(panel: DataFrame) -> DataFrame:
     """Each panel row in scope ``all`` and in its venue scope ``home``/``away``."""
     venue = F.when(F.col("is_home"), F.lit("home")).otherwise(F.lit("away"))

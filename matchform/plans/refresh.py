@@ -14,10 +14,9 @@ State kept under one root folder:
     so repeating a run changes nothing, and a run stopped before its marker
     is redone from the start (its log folders are overwritten).
 
-A run recomputes form only where it can change: every team of a touched
-match (under its old and new names) has its whole timeline rebuilt, with
-the full timelines of their opponents, and only the feature rows of matches
-involving a touched team are replaced.
+A run replaces feature rows only where they can change: in matches of the
+teams of a touched match (under its old and new names), from its kick-off on.
+Form is computed for these from the timelines of the teams that play in them.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.operators.features import FEATURE_COLUMNS, match_features
-from matchform.operators.form import DEFAULT_WINDOW
+from matchform.operators.form import DEFAULT_WINDOW, rows_that_can_change
 from matchform.operators.matches import ATTRIBUTE_COLUMNS, SIDES, _fold_versions, match_table_from_versions
 from matchform.streaming import changelog
 
@@ -105,17 +104,20 @@ def refresh_features(
     # A match waits until some load has brought its kick-off and both teams.
     matches = match_table_from_versions(partials, strict=False).dropna(subset=["date", "home_team", "away_team"])
     changed = matches.join(touched_ids, "match_id", "left_semi")
-    teams = changed.select(F.explode(F.array("home_team", "away_team")).alias("team"))
-    if old_matches is not None:
-        teams = teams.unionByName(old_matches.select(F.explode(F.array("home_team", "away_team")).alias("team")))
-    teams = teams.where(F.col("team").isNotNull()).distinct()
+    if old_matches is None:
+        versions = changed
+    else:
+        complete = old_matches.dropna(subset=["date", "home_team", "away_team"])
+        versions = changed.select("match_id", "date", "home_team", "away_team").unionByName(
+            complete.select("match_id", "date", "home_team", "away_team")
+        )
+    affected = matches.join(rows_that_can_change(matches, versions), "match_id", "left_semi")
 
     def involving(table: DataFrame, names: DataFrame) -> DataFrame:
         home = table.join(names.withColumnRenamed("team", "home_team"), "home_team", "left_semi")
         away = table.join(names.withColumnRenamed("team", "away_team"), "away_team", "left_semi")
         return home.unionByName(away).distinct()
 
-    affected = involving(matches, teams)
     neighbours = affected.select(F.explode(F.array("home_team", "away_team")).alias("team")).distinct()
     timelines = involving(matches, neighbours)
     feats = match_features(timelines, window).join(affected.select("match_id"), "match_id", "left_semi")

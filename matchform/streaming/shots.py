@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.operators.form import TEAM_FORM_COLUMNS, team_form
+from matchform.operators.form import TEAM_FORM_COLUMNS, rows_that_can_change, team_form
 from matchform.operators.matches import MATCH_TABLE_COLUMNS, SIDES, _earliest_value, on_target, shooting_side
 from matchform.sources.shots import SHOT_EVENTS_SCHEMA, missing_as_null
 from matchform.streaming import changelog
@@ -159,30 +159,24 @@ def maintain_team_form(
 ) -> None:
     """Keeps every team's pre-match form current as shot rows stream in.
 
-    After a batch changes some matches, the full timelines of every team
-    involved (under its new and its previous name) are recomputed from the
-    current match table, so a late row of an old match revises all later
-    form rows of both teams.  Form rows are stored in a change log keyed by
+    After a batch changes some matches, the rows of every team involved (under
+    its new and its previous name) are recomputed from the earliest changed
+    kick-off on, so a late row of an old match revises the later form rows of
+    both teams and no others.  Form rows are stored in a change log keyed by
     (match_id, is_home).
     """
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
         current = current_match_table(spark, table_log)
-        teams = changed.select(F.explode(F.array("home_team", "away_team")).alias("team"))
-        previous = (
-            changelog.latest(spark, form_log, ["match_id", "is_home"], TEAM_FORM_COLUMNS, before=batch_id).join(
-                changed.select("match_id"), "match_id"
-            ).select("team")
-            if changelog.has_log(spark, form_log)
-            else None
-        )
-        if previous is not None:
-            teams = teams.unionByName(previous)
-        teams = teams.where(F.col("team").isNotNull()).distinct()
+        before = changelog.latest(spark, table_log, ["match_id"], MATCH_TABLE_COLUMNS, before=batch_id)
+        before = before.join(changed.select("match_id"), "match_id", "left_semi")
+        columns = ["match_id", "date", "home_team", "away_team"]
+        redo = rows_that_can_change(current, changed.select(*columns).unionByName(before.select(*columns)))
+        teams = redo.select("team").distinct()
         involved = current.join(
             teams.withColumnRenamed("team", "home_team"), "home_team", "left_semi"
         ).unionByName(current.join(teams.withColumnRenamed("team", "away_team"), "away_team", "left_semi")).distinct()
-        form = team_form(involved, window).join(teams, "team", "left_semi")
+        form = team_form(involved, window).join(redo, ["match_id", "team"], "left_semi")
         changelog.write_changes(form.select(*TEAM_FORM_COLUMNS), form_log, batch_id)
 
     maintain_match_table(spark, source_dir, table_log, checkpoint_dir, files_per_batch, on_batch=refresh, file_glob=file_glob)

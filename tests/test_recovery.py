@@ -52,6 +52,19 @@ def test_a_stopped_refresh_starts_over(spark, sf001, scratch_dir, monkeypatch, s
     assert [r[:] for r in again.orderBy("match_id").collect()] == [r[:] for r in whole.orderBy("match_id").collect()]
 
 
+def test_a_late_match_rewrites_only_later_rows(spark, sf001, scratch_dir):
+    shots = queries.load_shots_query(spark, sf001)
+    matches = match_table(shots)
+    late = matches.orderBy("date", "match_id").collect()[matches.count() * 3 // 4]
+    root = f"{scratch_dir}/store"
+    refresh.refresh_features(spark, shots.where(F.col("match_id") != late.match_id), root, "first")
+    stored = refresh.refresh_features(spark, shots.where(F.col("match_id") == late.match_id), root, "late")
+    columns = ["match_id", F.round("home_roll_xg", 9), F.round("away_venue_points", 9), "rest_days_diff"]
+    assert rows(stored.select(*columns).toDF(*"abcd")) == rows(match_features(matches).select(*columns).toDF(*"abcd"))
+    written = spark.read.parquet(refresh.changelog.batch_path(f"{root}/features", 2)).join(matches.select("match_id", "date"), "match_id")
+    assert written.agg(F.min("date")).first()[0] == late.date
+
+
 def test_a_fixture_does_not_know_its_own_result(spark, sf001):
     matches = match_table(queries.load_shots_query(spark, sf001))
     # Fixtures made up for the test: every played match, as if it were still to come.
