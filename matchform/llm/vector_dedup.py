@@ -7,10 +7,18 @@ hashes and so come close to each other in some pass.  Every vector knows its
 place in all passes, so a pair that was already in reach of an earlier pass is
 left out and links are counted once, without ever listing the pairs.  Equal
 vectors are folded first.
+
+A window cannot hold all neighbours of a vector in a large group.  Vectors that
+find several windows full of links are crowded, and pivots are chosen among them
+until each has one within the bound.  Whatever is similar to a vector near a pivot lies
+within twice the bound's angle of that pivot, so comparing the vectors near a pivot
+with all in that wider circle finds every link they have.  Circles are
+cut into parts, and each pair of parts is a task of its own.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,6 +26,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchform.llm.components import Forest, connected_components
 from matchform.llm.metric_tree import usable
@@ -27,6 +36,13 @@ from matchform.session import materialize
 HASH_BITS = 62
 # A block holds this many windows of places, and the last window of the block before it.
 BLOCK_WINDOWS = 8
+# A vector with this many windows of links is crowded.
+CROWDED_WINDOWS = 4
+# Share of pairs just at the bound that all passes together may miss.
+MISSED = 0.02
+# Crowded vectors drawn at a time to choose pivots from, and rows compared at a time.
+DRAWN, ROWS = 1024, 512
+ROUNDING = 1e-9
 
 
 def _matrix(vectors: pa.ListArray, rows: np.ndarray) -> np.ndarray:
@@ -35,6 +51,109 @@ def _matrix(vectors: pa.ListArray, rows: np.ndarray) -> np.ndarray:
     return flat.astype(np.float64).reshape(len(rows), -1)
 
 
+def _unit_vectors(matrix: np.ndarray) -> np.ndarray:
+    matrix = matrix / np.abs(matrix).max(axis=1, keepdims=True)
+    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
+def passes_needed(rows: int, window: int, min_cosine: float) -> int:
+    """Passes after which a pair just at the bound was in reach with probability 1 - MISSED.
+
+    About log2(rows / window) hashes narrow a table down to one window, and the
+    pair must agree on all of them.
+    """
+    agree = max(1 - math.acos(max(-1.0, min(min_cosine, 1.0))) / math.pi, 0.5)
+    meet = agree ** math.log2(max(rows / window, 2))
+    return math.ceil(math.log(MISSED) / math.log1p(-meet)) if meet < 1 else 1
+
+
+def _choose_pivots(crowded: DataFrame, bound: float) -> dict[int, np.ndarray]:
+    """Unit vectors by their length, so that every crowded vector has one within the bound."""
+    pivots: dict[int, np.ndarray] = {}
+
+    def uncovered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.list_value_length(batch["embedding"]).to_numpy()
+            left = np.ones(len(sizes), dtype=bool)
+            for dims in set(np.unique(sizes).tolist()) & pivots.keys():
+                same = np.flatnonzero(sizes == dims)
+                for rows in np.split(same, range(ROWS, len(same), ROWS)):
+                    left[rows] = (_unit_vectors(_matrix(batch["embedding"], rows)) @ pivots[dims].T).max(axis=1) < bound
+            yield batch.filter(pa.array(left))
+
+    left = crowded
+    while drawn := left.orderBy(F.xxhash64("id"), "id").limit(DRAWN).collect():
+        for row in drawn:
+            unit = _unit_vectors(np.array([row["embedding"]], dtype=np.float64))
+            chosen = pivots.get(unit.shape[1], unit[:0])
+            if not (chosen @ unit[0] >= bound).any():
+                pivots[unit.shape[1]] = np.concatenate([chosen, unit])
+        left = crowded.mapInArrow(uncovered, crowded.schema)
+    return pivots
+
+
+def _links_near_pivots(folded: DataFrame, pivots: dict[int, np.ndarray], min_cosine: float, part_rows: int) -> DataFrame:
+    """All links of the vectors that have a pivot within the bound, as ``a``, ``b`` and ``links``."""
+    bound = min_cosine - ROUNDING
+    circle = 2 * bound**2 - 1 - 4 * ROUNDING if bound > 0 else -2.0
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.list_value_length(batch["embedding"]).to_numpy()
+            for dims in set(np.unique(sizes).tolist()) & pivots.keys():
+                same = np.flatnonzero(sizes == dims)
+                for rows in np.split(same, range(ROWS, len(same), ROWS)):
+                    cosines = _unit_vectors(_matrix(batch["embedding"], rows)) @ pivots[dims].T
+                    row, pivot = np.nonzero(cosines >= circle)
+                    # A vector asks for its links at its nearest pivot only.
+                    asks = (cosines.argmax(axis=1)[row] == pivot) & (cosines[row, pivot] >= bound)
+                    found = batch.take(pa.array(rows[row]))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.repeat(pa.scalar(dims, pa.int32()), len(row)), pa.array(pivot, pa.int32()), pa.array(asks), *found.columns],
+                        ["dims", "pivot", "asks", *found.schema.names],
+                    )
+
+    inputs = folded.select("id", "copies", "embedding")
+    schema = StructType([*StructType.fromDDL("dims int, pivot int, asks boolean").fields, *inputs.schema.fields])
+    circles = materialize(inputs.mapInArrow(gather, schema), "pivot-circles")
+    parts = F.ceil(F.count(F.lit(1)) / part_rows).cast("int").alias("parts")
+    # One row per pivot, and the pivots are in the Spark driver's memory already.
+    circles = circles.join(F.broadcast(circles.groupBy("dims", "pivot").agg(parts)), ["dims", "pivot"])
+    part = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    columns = ["dims", "pivot", "id", "copies", "embedding"]
+    asking = circles.filter("asks").select(*columns, "asks", part.alias("part"), every.alias("other"))
+    asked = circles.select(*columns, F.lit(False).alias("asks"), every.alias("part"), part.alias("other"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, copies = table["id"].to_numpy(), table["copies"].to_numpy().astype(np.float64)
+        asks = table["asks"].to_numpy()
+        units = _unit_vectors(_matrix(table["embedding"].combine_chunks(), np.arange(len(ids))))
+        asking, asked = np.flatnonzero(asks), np.flatnonzero(~asks)
+        links, forest = np.zeros(len(ids), dtype=np.int64), Forest(len(ids))
+        for rows in np.split(asking, range(ROWS, len(asking), ROWS)):
+            near = (units[rows] @ units[asked].T >= min_cosine) & (ids[rows, None] != ids[asked])
+            links[rows] = near @ copies[asked]
+            a, b = np.nonzero(near)
+            forest.link(rows[a], asked[b])
+        return _link_table(ids, links, forest)
+
+    return asking.union(asked).groupBy("dims", "pivot", "part", "other").applyInArrow(compare, "a long, b long, links long")
+
+
+def _link_table(ids: np.ndarray, links: np.ndarray, forest: Forest) -> pa.Table:
+    """Link counts of single vectors (``a`` = ``b``), and links that join the same groups as all found."""
+    counted, joined = np.flatnonzero(links), forest.members()
+    return pa.Table.from_arrays(
+        [
+            pa.array(np.concatenate([ids[counted], ids[joined]])),
+            pa.array(np.concatenate([ids[counted], ids[forest.parent[joined]]])),
+            pa.array(np.concatenate([links[counted], np.zeros(len(joined), dtype=np.int64)])),
+        ],
+        ["a", "b", "links"],
+    )
+
+
 def near_duplicate_vectors(
     vectors: DataFrame, min_cosine: float = 0.9, passes: int = 16, window: int = 512, seed: int = 42
 ) -> DataFrame:
@@ -43,8 +162,9 @@ def near_duplicate_vectors(
     Returns one row per row of ``vectors``: ``vec_id``, ``n_links`` (other vectors
     found to be that similar), ``component_id`` (the smallest ``vec_id`` reachable
     over links, its own included) and ``kept`` (whether that is its own).  No
-    pair below the bound is linked; a pair that never comes within ``window``
-    places in any pass is missed.  Vectors that are null, empty, all zero or hold
+    pair below the bound is linked.  Vectors in large groups find all their links;
+    elsewhere a pair is missed if it never comes within ``window`` places in any
+    pass.  There are at least ``passes``, and more for large tables.  Vectors that are null, empty, all zero or hold
     null or non-finite components, and vectors of other lengths, link with nothing.
     """
     keyed = vectors.select(
@@ -55,6 +175,7 @@ def near_duplicate_vectors(
         F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"), F.any_value("embedding").alias("embedding")
     )
     folded = materialize(folded, "distinct-vectors")
+    passes = max(passes, passes_needed(folded.count(), window, min_cosine))
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes: dict[int, np.ndarray] = {}
@@ -106,9 +227,7 @@ def near_duplicate_vectors(
             rows = np.flatnonzero(sizes == dims)
             # Vectors of one length lie side by side, so neighbours here are neighbours in the pass.
             rows = rows[np.argsort(places[rows, turn])]
-            units = _matrix(vectors, rows)
-            units /= np.abs(units).max(axis=1, keepdims=True)
-            units /= np.linalg.norm(units, axis=1, keepdims=True)
+            units = _unit_vectors(_matrix(vectors, rows))
             for at in range(0, len(rows), window):
                 begin = max(at - window, 0)
                 a, b = np.nonzero(units[at : at + window] @ units[begin : at + window].T >= min_cosine)
@@ -123,18 +242,18 @@ def near_duplicate_vectors(
                     a, b = a[new], b[new]
                 np.add.at(links, a, copies[b])
                 np.add.at(links, b, copies[a])
-        counted, joined = np.flatnonzero(links), forest.members()
-        return pa.Table.from_arrays(
-            [
-                pa.array(np.concatenate([ids[counted], ids[joined]])),
-                pa.array(np.concatenate([ids[counted], ids[forest.parent[joined]]])),
-                pa.array(np.concatenate([links[counted], np.zeros(len(joined), dtype=np.int64)])),
-            ],
-            ["a", "b", "links"],
-        )
+        return _link_table(ids, links, forest)
 
     found = materialize(spread.groupBy("pass", "block").applyInArrow(compare, "a long, b long, links long"), "vector-links")
     counts = found.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
+    crowded = counts.filter(F.col("links") >= CROWDED_WINDOWS * window).select("id")
+    crowded = materialize(folded.join(crowded, "id", "left_semi").select("id", "embedding"), "crowded-vectors")
+    if pivots := _choose_pivots(crowded, min_cosine - ROUNDING):
+        more = materialize(_links_near_pivots(folded, pivots, min_cosine, block_size), "pivot-links")
+        whole = more.groupBy(F.col("a").alias("id")).agg(F.sum("links").alias("links"))
+        # The passes found some of the same links, never more.
+        counts = counts.union(whole).groupBy("id").agg(F.max("links").alias("links"))
+        found = found.union(more)
     groups = connected_components(found.select("a", "b")).withColumnRenamed("node", "id")
     named = (
         folded.select("id", "h1", "h2", "copies")

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from matchform.llm.metric_tree import top_k_inner_products
-from matchform.llm.vector_dedup import near_duplicate_vectors
+from matchform.llm.vector_dedup import near_duplicate_vectors, passes_needed
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 
@@ -61,3 +61,19 @@ def test_links_do_not_depend_on_the_size_of_blocks(vectors, monkeypatch):
         monkeypatch.setattr("matchform.llm.vector_dedup.BLOCK_WINDOWS", windows)
         found.append(sorted(map(tuple, near_duplicate_vectors(vectors, passes=4, window=20).collect())))
     assert found[0] == found[1]
+
+
+def test_groups_larger_than_a_window_keep_all_links(spark):
+    rng = np.random.default_rng(8)
+    centres = np.repeat(rng.normal(size=(2, 16)), [500, 300], axis=0)
+    points = np.float32(np.concatenate([centres + 0.2 * rng.normal(size=centres.shape), rng.normal(size=(200, 16))]))
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(points)], SCHEMA)
+    got = {r.vec_id: r.n_links for r in near_duplicate_vectors(table, window=8).collect()}
+    units = points.astype(float) / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
+    links = (units @ units.T >= 0.9).sum(axis=1) - 1
+    assert all(got[i] <= n for i, n in enumerate(links))
+    assert sum(got.values()) >= 0.99 * links.sum()
+
+
+def test_larger_tables_get_more_passes():
+    assert passes_needed(2_000, 512, 0.9) < 16 < passes_needed(4_000_000, 512, 0.9) < passes_needed(1 << 30, 512, 0.9)
