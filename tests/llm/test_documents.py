@@ -198,6 +198,32 @@ def test_licenses_are_found_by_their_shingles(spark):
     assert {(r.doc_id, r.license) for r in found} == {(3, "MIT"), (4, "GPL-3.0"), (5, "BSD")}
 
 
+def test_related_licenses_are_told_apart(spark):
+    notice = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public "
+        "License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    texts = {
+        notice.format("General", "2"): {"GPL-2.0"},
+        notice.format("General", "3"): {"GPL-3.0"},
+        notice.format("Affero General", "3"): {"AGPL-3.0"},
+        notice.format("Lesser General", "2.1").replace("program", "library"): {"LGPL-2.1"},
+        notice.format("General", "2") + " " + notice.format("General", "3"): {"GPL-2.0", "GPL-3.0"},
+        "Licensed under the Apache License 2.0": {"Apache-2.0"},
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": {"CC-BY-SA-4.0"},
+        TEMPLATES["ISC"][0]: {"ISC"},
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007": {"LGPL-3.0"},
+    }
+    every = [(text, {name}) for name, found in TEMPLATES.items() for text in found]
+    cases = [*texts.items(), *every]
+    table = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id long, text string")
+    got = defaultdict(set)
+    for r in find_licenses(table, license_templates(spark)).collect():
+        got[r.doc_id].add(r.license)
+    wrong = [(text, got[i]) for i, (text, want) in enumerate(cases) if got[i] != want and len(re.findall("[A-Za-z0-9]+", text)) >= 5]
+    assert not wrong
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.limit(0)
     for job in (drop_shared_lines, drop_repeated_strings, near_duplicates, mix_sources, find_private_data):
