@@ -26,10 +26,16 @@ def _with_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that are in no language: without a text or without a letter."""
+    """Drops documents without a text or a letter, and fills a missing ``lang`` with the predicted one.
+
+    If no document has a ``lang``, there is nothing to learn from, and it stays null.
+    """
     model = fit_language_model(docs)
+    if not model.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     known = predict_languages(docs, model).filter(F.col("lang_pred") != UNKNOWN)
-    return known.select(*[F.col(f"row.`{c}`") for c in docs.columns])
+    filled = {"lang": F.coalesce("row.lang", "lang_pred")}
+    return known.select(*[filled.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

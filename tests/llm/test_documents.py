@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import identify_language
 from matchform.llm.language import UNKNOWN, fit_language_model, forward_backward, predict_languages
 from matchform.llm.licenses import TEMPLATES, find_licenses, license_templates
 from matchform.llm.line_dedup import drop_shared_lines
@@ -155,6 +156,18 @@ def test_languages_of_unseen_documents(spark, docs):
     assert best[:20] == ["en"] * 20 and best[-20:] == ["de"] * 20
 
 
+def test_documents_without_a_language_stay_and_get_one(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = {r.doc_id for r in identify_language(spark, unlabelled, "").collect()}
+    assert kept == {r.doc_id for r in docs.collect()} - {0, 1, 2, 3}
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).filter("doc_id < 400")
+    partly = table.withColumn("lang", F.expr("if(doc_id % 5 = 0, null, lang)"))
+    filled = {r.doc_id: r.lang for r in identify_language(spark, partly, "").collect()}
+    wanted = {r.doc_id: r.lang for r in table.collect()}
+    assert filled.keys() == wanted.keys()
+    assert sum(filled[i] == lang for i, lang in wanted.items() if i % 5 == 0) > 0.9 * len(wanted) / 5
+
+
 def test_packed_pieces_give_back_every_token(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
