@@ -308,5 +308,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             names, sure = model.predict(texts.tolist())
             yield pd.DataFrame({"lang_pred": names, "score": sure})
 
-    guessed = docs.select("doc_id", "text", whole_row(docs), predict("text").alias("guess"))
+    # Marked so that a filter on the result does not make Spark predict once more.
+    guess = predict.asNondeterministic()("text").alias("guess")
+    guessed = docs.select("doc_id", "text", whole_row(docs), guess)
     return guessed.select("doc_id", "text", "guess.lang_pred", "guess.score", "row")

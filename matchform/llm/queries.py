@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchform.llm.collocations import find_collocations
 from matchform.llm.language import fit_language_model, held_out, predict_languages
 from matchform.llm.licenses import find_licenses, license_templates
 from matchform.llm.line_dedup import drop_shared_lines
@@ -20,7 +21,10 @@ from matchform.llm.packing import pack_documents
 from matchform.llm.private_data import KINDS, count_kind, find_private_data, span_list
 from matchform.llm.simhash import near_duplicates
 from matchform.llm.suffix_dedup import drop_repeated_strings
+from matchform.llm.toxicity import fit_toxicity_model, score_toxicity
+from matchform.llm.vector_codes import codebook_digest, encode_vectors
 from matchform.llm.vector_dedup import near_duplicate_vectors
+from matchform.session import materialize
 
 # Id 2 ends a document in the packed sequences.
 END_ID = 2
@@ -99,3 +103,33 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices found in documents."""
     return find_licenses(_table(spark, data_dir, "documents"), license_templates(spark))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return find_collocations(_table(spark, data_dir, "documents"), max_words=3, min_count=10, top=2000)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight-part codes of all vectors, and how much each vector and each label loses by them."""
+    coded, books = encode_vectors(_table(spark, data_dir, "embeddings"), parts=8, entries=16, rounds=6)
+    coded = materialize(coded.select("vec_id", "code", "error", F.col("row.label").alias("label")), "vector-codes")
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebook_digest(books)).alias("codebooks_sha256"),
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How toxic each document is, by a model that never saw the labels of a fifth of them."""
+    docs = _table(spark, data_dir, "documents")
+    labels = _table(spark, data_dir, "labels").filter(~held_out("doc_id")).select("doc_id", "toxic")
+    model = fit_toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    scored = score_toxicity(docs, model)
+    return scored.select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
