@@ -5,9 +5,9 @@ fingerprint of any run of words comes from two prefix polynomials over the bytes
 of a block of text, so phrases of every length cost a few array operations and
 no string is built.  Two passes over the texts find the frequent ones:
 
-1. Each task adds up equal fingerprints, and a shuffle of (fingerprint, count)
-   pairs gives the totals.  Those over the bound are marked in a bitmap of fixed
-   size.
+1. Each task adds up equal fingerprints, and a sorted shuffle of (fingerprint,
+   count) pairs brings those of all tasks together.  Fingerprints whose total
+   reaches the bound are marked in a bitmap of fixed size.
 2. Each task keeps pointers to the occurrences whose fingerprint is marked,
    compares the texts they point to, and reads one text for each group of equal
    ones.  Only these phrases become strings, which Spark counts exactly.
@@ -34,7 +34,9 @@ UNKNOWN = "und"
 PRIME = (1 << 31) - 1
 BASES = (1_000_003, 998_244_353)
 # Bytes of text worked on at a time, and fingerprints gathered before equal ones are added up.
-BLOCK_BYTES, GATHERED = 1 << 20, 1 << 22
+BLOCK_BYTES, GATHERED = 1 << 20, 1 << 21
+# Documents taken from a batch, and rows handed to Spark, at a time.
+DOCUMENTS, ROWS = 1 << 10, 1 << 16
 # The bitmap of frequent fingerprints: 8 MB, however large the corpus.
 BITMAP_BITS = 26
 
@@ -122,20 +124,22 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[str, Block]]:
 
     A piece that is longer than a block stays whole and makes a longer block.
     """
-    by_lang: dict[str, list[bytes]] = {}
-    for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-        by_lang.setdefault(lang, []).append(text)
-    for lang, texts in by_lang.items():
-        plain = b"\n".join(texts).translate(_PLAIN)
-        start = 0
-        while start < len(plain):
-            stop = start + BLOCK_BYTES
-            if stop < len(plain):
-                cut = plain.rfind(b"\n", start + 1, stop)
-                cut = cut if cut > 0 else plain.find(b"\n", stop)
-                stop = cut if cut > 0 else len(plain)
-            yield lang, Block(plain[start:stop])
-            start = stop
+    for first in range(0, batch.num_rows, DOCUMENTS):
+        docs = batch.slice(first, DOCUMENTS)
+        by_lang: dict[str, list[bytes]] = {}
+        for lang, text in zip(docs["lang"].to_pylist(), docs["text"].to_pylist()):
+            by_lang.setdefault(lang, []).append(text)
+        for lang, texts in by_lang.items():
+            plain = b"\n".join(texts).translate(_PLAIN)
+            start = 0
+            while start < len(plain):
+                stop = start + BLOCK_BYTES
+                if stop < len(plain):
+                    cut = plain.rfind(b"\n", start + 1, stop)
+                    cut = cut if cut > 0 else plain.find(b"\n", stop)
+                    stop = cut if cut > 0 else len(plain)
+                yield lang, Block(plain[start:stop])
+                start = stop
 
 
 def _salt(lang: str) -> np.int64:
@@ -143,10 +147,19 @@ def _salt(lang: str) -> np.int64:
     return np.int64(int.from_bytes(blake2b(lang.encode("utf-8", "replace"), digest_size=8).digest()) >> 2)
 
 
-def _fingerprint_counts(texts: DataFrame, max_words: int) -> DataFrame:
-    def summed(gathered: list[np.ndarray]) -> pa.RecordBatch:
+def _run_totals(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of sorted ``codes``, and the sum of their counts."""
+    heads = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]]))
+    return codes[heads], np.add.reduceat(counts, heads)
+
+
+def _frequent_fingerprints(texts: DataFrame, max_words: int, min_count: int) -> DataFrame:
+    """Fingerprints, ``code``, that occur at least ``min_count`` times in all texts."""
+
+    def summed(gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         codes, counts = np.unique(np.concatenate(gathered), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(codes), pa.array(counts)], names=["code", "n"])
+        for i in range(0, len(codes), ROWS):
+            yield pa.RecordBatch.from_arrays([pa.array(codes[i : i + ROWS]), pa.array(counts[i : i + ROWS])], names=["code", "n"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, size = [], 0
@@ -156,12 +169,25 @@ def _fingerprint_counts(texts: DataFrame, max_words: int) -> DataFrame:
                     gathered.append(codes ^ _salt(lang))
                     size += len(codes)
                 if size > GATHERED:
-                    yield summed(gathered)
+                    yield from summed(gathered)
                     gathered, size = [], 0
         if gathered:
-            yield summed(gathered)
+            yield from summed(gathered)
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, counts = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                codes, counts = _run_totals(
+                    np.concatenate([codes, batch["code"].to_numpy()]), np.concatenate([counts, batch["n"].to_numpy()])
+                )
+                # The last fingerprint can go on in the next batch.
+                yield pa.RecordBatch.from_arrays([pa.array(codes[:-1][counts[:-1] >= min_count])], names=["code"])
+                codes, counts = codes[-1:], counts[-1:]
+        yield pa.RecordBatch.from_arrays([pa.array(codes[counts >= min_count])], names=["code"])
 
-    return texts.mapInArrow(count, "code long, n long")
+    counted = texts.mapInArrow(count, "code long, n long")
+    return counted.repartition("code").sortWithinPartitions("code").mapInArrow(total, "code long")
 
 
 def _bitmap(codes: DataFrame) -> np.ndarray:
@@ -183,8 +209,7 @@ def phrase_counts(docs: DataFrame, max_words: int, min_count: int) -> DataFrame:
         F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text"),
     )
-    totals = _fingerprint_counts(texts, max_words).groupBy("code").agg(F.sum("n").alias("n"))
-    marked = _bitmap(totals.filter(F.col("n") >= min_count))
+    marked = _bitmap(_frequent_fingerprints(texts, max_words, min_count))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
