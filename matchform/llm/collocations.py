@@ -3,17 +3,19 @@
 Texts are split at punctuation into pieces and those into words.  The
 fingerprint of any run of words comes from two prefix polynomials over the bytes
 of a block of text, so phrases of every length cost a few array operations and
-no string is built.  Two passes over the texts find the frequent ones:
-
-1. Each task adds up equal fingerprints, and a sorted shuffle of (fingerprint,
-   count) pairs brings those of all tasks together.  Fingerprints whose total
-   reaches the bound are marked in a bitmap of fixed size.
-2. Each task keeps pointers to the occurrences whose fingerprint is marked,
-   compares the texts they point to, and reads one text for each group of equal
-   ones.  Only these phrases become strings, which Spark counts exactly.
-
-A fingerprint that two phrases share, or that the bitmap marks by chance, costs
-a little work in the second pass and changes no count.
+no string is built.
+
+Frequent phrases are found by their number of words, single words first.  Each
+task adds up equal fingerprints, and a sorted shuffle of (fingerprint, count) pairs
+brings those of all tasks together.  Fingerprints whose total reaches the bound are
+marked in a bitmap of fixed size.  No phrase is more frequent than its parts, so
+longer runs count only where the two shorter ones inside them are marked.
+
+At last each task keeps pointers to the occurrences whose fingerprint is marked,
+compares the texts they point to, and reads one text for each group of equal ones.
+Only these phrases become strings, which Spark counts exactly.  A fingerprint that
+two phrases share, or that the bitmap marks by chance, costs a little work there
+and changes no count.
 """
 
 from __future__ import annotations
@@ -56,6 +58,10 @@ def _powers(base: int, size: int) -> np.ndarray:
     return found[:size].astype(np.uint32)
 
 
+def _is_marked(codes: np.ndarray, marked: np.ndarray) -> np.ndarray:
+    return marked[codes >> 6 & len(marked) - 1] >> (codes & 63) & 1 == 1
+
+
 class Block:
     """The words of a block of plain text, with fingerprints for runs of them."""
 
@@ -81,19 +87,24 @@ class Block:
             found.append((np.concatenate([[np.uint64(0)], np.cumsum(terms)]), _powers(pow(base, -1, PRIME), size)))
         return found
 
-    def fingerprints(self, max_words: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """For each number of words: 62-bit fingerprints of all runs, and where these start and end."""
+    def runs(self, max_words: int, salt: np.int64, marked: np.ndarray | None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each number of words: 62-bit fingerprints of the runs, and where these start and end.
+
+        Longer runs are left out unless the bitmap marks both shorter ones inside them.
+        """
         prefixes = self._prefixes()
+        first = np.arange(len(self.starts))
         for words in range(1, max_words + 1):
-            last = len(self.starts) - words + 1
-            if last <= 0:
-                return
-            whole = self.piece[:last] == self.piece[words - 1 :]
-            starts, ends = self.starts[:last][whole], self.ends[words - 1 :][whole]
+            starts, ends = self.starts[first], self.ends[first + words - 1]
             high, low = (
                 (sums[ends] - sums[starts]) % np.uint64(PRIME) * back[starts] % np.uint64(PRIME) for sums, back in prefixes
             )
-            yield words, (high << np.uint64(31) | low).astype(np.int64), starts, ends
+            codes = (high << np.uint64(31) | low).astype(np.int64) ^ salt
+            yield words, codes, starts, ends
+            alive = np.zeros(len(self.starts) + 1, dtype=bool)
+            alive[first if marked is None else first[_is_marked(codes, marked)]] = True
+            first = np.flatnonzero(alive[:-1] & alive[1:])
+            first = first[self.piece[first] == self.piece[np.minimum(first + words, len(self.piece) - 1)]]
 
     def first_of_equals(self, codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pointers to one occurrence of each text, and how many it stands for.
@@ -153,8 +164,8 @@ def _run_totals(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
     return codes[heads], np.add.reduceat(counts, heads)
 
 
-def _frequent_fingerprints(texts: DataFrame, max_words: int, min_count: int) -> DataFrame:
-    """Fingerprints, ``code``, that occur at least ``min_count`` times in all texts."""
+def _frequent_fingerprints(texts: DataFrame, words: int, min_count: int, marked: np.ndarray) -> DataFrame:
+    """Fingerprints, ``code``, of runs of ``words`` words that occur at least ``min_count`` times in all texts."""
 
     def summed(gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         codes, counts = np.unique(np.concatenate(gathered), return_counts=True)
@@ -165,9 +176,10 @@ def _frequent_fingerprints(texts: DataFrame, max_words: int, min_count: int) ->
         gathered, size = [], 0
         for batch in batches:
             for lang, block in _blocks(batch):
-                for _, codes, _, _ in block.fingerprints(max_words):
-                    gathered.append(codes ^ _salt(lang))
-                    size += len(codes)
+                for _, codes, _, _ in block.runs(words, _salt(lang), marked):
+                    longest = codes
+                gathered.append(longest)
+                size += len(longest)
                 if size > GATHERED:
                     yield from summed(gathered)
                     gathered, size = [], 0
@@ -209,17 +221,17 @@ def phrase_counts(docs: DataFrame, max_words: int, min_count: int) -> DataFrame:
         F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN)).alias("lang"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text"),
     )
-    marked = _bitmap(_frequent_fingerprints(texts, max_words, min_count))
+    marked = np.zeros(1 << BITMAP_BITS - 6, dtype=np.int64)
+    for words in range(1, max_words + 1):
+        marked = marked | _bitmap(_frequent_fingerprints(texts, words, min_count, marked))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, block in _blocks(batch):
                 text = block.text.tobytes()
                 phrases, sizes, counts = [None], [[0]], [[len(block.starts)]]
-                for words, codes, starts, ends in block.fingerprints(max_words):
-                    codes ^= _salt(lang)
-                    bits = marked[codes >> 6 & len(marked) - 1] >> (codes & 63) & 1
-                    hits = np.flatnonzero(bits)
+                for words, codes, starts, ends in block.runs(max_words, _salt(lang), marked):
+                    hits = np.flatnonzero(_is_marked(codes, marked))
                     if not len(hits):
                         continue
                     heads, times = block.first_of_equals(codes[hits], starts[hits], ends[hits])

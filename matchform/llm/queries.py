@@ -127,8 +127,7 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How toxic each document is, by a model that never saw the labels of a fifth of them."""
     docs = _table(spark, data_dir, "documents")
-    labels = _table(spark, data_dir, "labels").filter(~held_out("doc_id")).select("doc_id", "toxic")
-    model = fit_toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity_model(docs, _table(spark, data_dir, "labels").filter(~held_out("doc_id")))
     scored = score_toxicity(docs, model)
     return scored.select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")

@@ -224,21 +224,26 @@ def train(texts: Sequence[str], labels: Sequence[bool], seed: int = 0) -> Toxici
     return ToxicityModel(weights, *_fit_logistic(values, toxic[list(judged)]))
 
 
-def fit_toxicity_model(labelled: DataFrame, docs_per_class: int = 1500, max_chars: int = 16384) -> ToxicityModel:
+def fit_toxicity_model(
+    docs: DataFrame, labels: DataFrame, docs_per_class: int = 1500, max_chars: int = 16384
+) -> ToxicityModel:
     """Trains on about ``docs_per_class`` toxic and as many clean texts.
 
-    Needs ``doc_id``, ``text`` and ``toxic`` (1 or 0).  The sample is drawn by a hash
-    of ``doc_id`` among texts of at most ``max_chars`` characters, so it is bounded and
-    the same on every run; it is the only data that reaches the Spark driver.  Rows
-    without a text or a label are left out.
+    Needs ``doc_id`` and ``text`` of the documents, and ``doc_id`` and ``toxic`` (1 or 0)
+    of the labels.  The sample is drawn by a hash of ``doc_id``, so it is the same on
+    every run; texts of more than ``max_chars`` characters are left out of it.  It is
+    the only data that reaches the Spark driver.  Rows without a text or a label are
+    left out.
     """
-    usable = labelled.filter(F.col("toxic").isNotNull() & (F.char_length("text") <= max_chars)).select(
-        "doc_id", "text", (F.col("toxic") != 0).alias("toxic")
-    )
-    counts = {r["toxic"]: r["count"] for r in usable.groupBy("toxic").count().collect()}
+    known = labels.filter("doc_id is not null and toxic is not null")
+    known = known.select("doc_id", (F.col("toxic") != 0).alias("toxic")).distinct()
+    counts = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     share = F.when(F.col("toxic"), docs_per_class / counts.get(True, 1)).otherwise(docs_per_class / counts.get(False, 1))
-    sample = usable.filter(draw < share).orderBy("doc_id", "text", "toxic").collect()
+    # A few thousand ids: small enough for every task, so that no text is shuffled.
+    drawn = F.broadcast(known.filter(draw < share))
+    texts = docs.select("doc_id", "text").filter(F.char_length("text") <= max_chars)
+    sample = texts.join(drawn, "doc_id").orderBy("doc_id", "text", "toxic").collect()
     return train([r["text"] for r in sample], [r["toxic"] for r in sample])
 
 

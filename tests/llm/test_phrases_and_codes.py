@@ -83,7 +83,7 @@ def test_collocations_equal_a_plain_count(spark):
 def test_texts_with_one_fingerprint_stay_apart():
     texts = " ".join(t for t in made_up_texts() if t).encode()
     block = collocations.Block(texts.translate(collocations._PLAIN))
-    for _, codes, starts, ends in block.fingerprints(3):
+    for _, codes, starts, ends in block.runs(3, np.int64(0), None):
         whole = block.text.tobytes()
         for spoiled in (codes, codes % 2, codes * 0):
             heads, times = block.first_of_equals(spoiled, starts, ends)
@@ -216,7 +216,7 @@ def test_toxicity_with_odd_labels(spark):
         [(1, "a", None), (2, None, 1), (None, "fine", 0), (3, "", 0), (3, "", 0)], "doc_id long, text string, toxic int"
     ).withColumn("score", F.lit(7))
     for labels in (docs, docs.filter("toxic = 1"), docs.limit(0)):
-        model = toxicity.fit_toxicity_model(labels)
+        model = toxicity.fit_toxicity_model(docs, labels)
         scores = [r["score"] for r in toxicity.score_toxicity(docs, model).collect()]
         assert len(scores) == 5 and all(0 <= s < 0.5 for s in scores)
 
