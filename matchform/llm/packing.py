@@ -22,6 +22,11 @@ from tokenizers import Tokenizer
 # Words whose ids a Python worker keeps; past that, it starts afresh.
 KNOWN_WORDS = 1_000_000
 BATCH_CHARS = 1 << 21
+# New words encoded as one text.
+GROUP_WORDS = 1024
+CLOSING = b".,;:!?"
+# What the tokenizer's vocabulary appends to the last token of a word.
+WORD_END = "</w>"
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -30,12 +35,16 @@ class WordEncoder:
     """Token ids of texts for a tokenizer that drops white space and case.
 
     Such a tokenizer encodes each word by itself, so every distinct word is
-    encoded once and its ids looked up from then on.
+    encoded once and its ids looked up from then on.  A word's closing punctuation
+    is split off first: the tokenizer does so too, and fewer words are left.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         self._forget()
 
     def _forget(self) -> None:
@@ -43,19 +52,46 @@ class WordEncoder:
         self._ids = np.empty(0, dtype="<u4")
         self._ends = np.zeros(1, dtype=np.int64)
 
+    def _add(self, words: list[bytes], ids: np.ndarray, counts: np.ndarray) -> None:
+        self._known.update(zip(words, range(len(self._known), len(self._known) + len(words))))
+        self._ids = np.concatenate([self._ids, ids])
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(counts)])
+
+    def _look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of known words, end to end, and how many each has."""
+        rows = np.fromiter(map(self._known.__getitem__, words), dtype=np.int64, count=len(words))
+        starts = self._ends[rows]
+        counts = self._ends[rows + 1] - starts
+        ends = np.cumsum(counts)
+        return self._ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - counts), counts)], counts
+
+    def _encode_group(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of some words, encoded as one text, which costs less than as many texts."""
+        text = " ".join(words)
+        if all(map(str.isalpha, words)):
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+            ends = np.flatnonzero(self._ends_word[ids])
+            # Letters alone make one token run for each word, whose last token is marked.
+            if len(ends) == len(words):
+                return ids, np.diff(ends, prepend=-1)
+        found = self.tokenizer.encode(text, add_special_tokens=False)
+        ends = np.cumsum([len(w) + 1 for w in words])
+        places = np.fromiter((start for start, _ in found.offsets), dtype=np.int64, count=len(found))
+        return np.array(found.ids, dtype="<u4"), np.bincount(np.searchsorted(ends, places, side="right"), minlength=len(words))
+
     def _learn(self, new: list[bytes]) -> None:
-        ids, counts = [], []
-        for i in range(0, len(new), 256):
-            group = [w.decode("utf-8", "replace") for w in new[i : i + 256]]
-            # One text of many words costs less than as many texts; offsets tell whose an id is.
-            found = self.tokenizer.encode(" ".join(group), add_special_tokens=False)
-            ends = np.cumsum([len(w) + 1 for w in group])
-            places = np.fromiter((start for start, _ in found.offsets), dtype=np.int64, count=len(found))
-            ids.append(np.array(found.ids, dtype="<u4"))
-            counts.append(np.bincount(np.searchsorted(ends, places, side="right"), minlength=len(group)))
-        self._known.update(zip(new, range(len(self._known), len(self._known) + len(new))))
-        self._ids = np.concatenate([self._ids, *ids])
-        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(np.concatenate(counts))])
+        stems = [w.rstrip(CLOSING) for w in new]
+        # Behind anything but a letter, punctuation can belong to a longer run.
+        stems = [stem if stem and stem.decode()[-1].isalpha() else w for stem, w in zip(stems, new)]
+        parts = set(stems).union(w[len(stem) :] for stem, w in zip(stems, new)).difference(self._known)
+        for lettered in (True, False):
+            group = [w for w in parts if w.decode().isalpha() == lettered]
+            for i in range(0, len(group), GROUP_WORDS):
+                words = group[i : i + GROUP_WORDS]
+                self._add(words, *self._encode_group([w.decode() for w in words]))
+        joined = [(w, stem) for w, stem in zip(new, stems) if w not in self._known]
+        ids, counts = self._look_up([part for w, stem in joined for part in (stem, w[len(stem) :])])
+        self._add([w for w, _ in joined], ids, counts.reshape(-1, 2).sum(axis=1))
 
     def encode(self, texts: Sequence[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, ``end_id`` after each, and where each text ends."""
@@ -67,12 +103,8 @@ class WordEncoder:
         new = list(set(words).difference(self._known))
         if new:
             self._learn(new)
-        rows = np.fromiter(map(self._known.__getitem__, words), dtype=np.int64, count=len(words))
-        starts = self._ends[rows]
-        counts = self._ends[rows + 1] - starts
-        ends = np.cumsum(counts)
-        flat = self._ids[np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - counts), counts)]
-        text_ends = np.concatenate(([0], ends))[np.cumsum([len(w) for w in split])]
+        flat, counts = self._look_up(words)
+        text_ends = np.concatenate(([0], np.cumsum(counts)))[np.cumsum([len(w) for w in split])]
         return np.insert(flat, text_ends, end_id), text_ends + np.arange(1, len(split) + 1)
 
 
