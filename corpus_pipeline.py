@@ -16,6 +16,7 @@ from matchform.llm.mixing import mix_sources, mixed_texts
 from matchform.llm.packing import pack_documents
 from matchform.llm.queries import END_ID, tokenizer_path
 from matchform.llm.simhash import near_duplicates
+from matchform.llm.text import whole_row
 from matchform.session import materialize
 
 
@@ -43,15 +44,33 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return _with_text(docs, drop_shared_lines(docs))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents as ``row``, under a ``doc_id`` of their own, since theirs can be missing or repeated.
+
+    Stored, so that a number always means the same row.
+    """
+    return materialize(docs.select(F.monotonically_increasing_id().alias("doc_id"), whole_row(docs)), "numbered")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
-    kept = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keeps one document of each group of near-duplicates, the first in the table.
+
+    Documents count as such by their text alone, whether their ``doc_id`` is null,
+    repeated or unique.
+    """
+    numbered = _numbered(docs)
+    groups = near_duplicates(numbered.select("doc_id", F.col("row.text").alias("text")))
+    return numbered.join(groups.filter("doc_id = component_id"), "doc_id", "left_semi").select("row.*")
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Brings the sources to their target weights; documents can recur or be cut."""
-    return _with_text(docs, mixed_texts(docs, mix_sources(docs)))
+    """Brings the sources to their target weights; documents can recur or be cut.
+
+    Rows with a null or repeated ``doc_id`` are documents of their own.
+    """
+    numbered = _numbered(docs).select("doc_id", "row.text", "row.source", "row")
+    mixed = mixed_texts(numbered, mix_sources(numbered))
+    return _with_text(docs, mixed.select("text", "row.row"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
