@@ -1,14 +1,12 @@
 """Outcome models: model matrix, split, tree ensembles, scoring and importances.
 
-Learners are MLlib's distributed tree ensembles:
+Learners are distributed tree ensembles:
 
-* ``rf``: one multi-class random forest (Gini impurity, bootstrap samples,
+* ``rf``: MLlib's multi-class random forest (Gini impurity, bootstrap samples,
   ``floor(sqrt(k))`` features tried per split).  MLlib has no minimum rows
   per split; at least two rows per leaf already implies four per split.
-* ``xgb``: gradient-boosted trees.  MLlib's boosting is binary, so one
-  booster per class is fitted (one-vs-rest, concurrently) and the three
-  positive-class probabilities are scaled to sum to 1.  Rows and features
-  are subsampled per round and per node respectively.
+* ``xgb``: gradient-boosted trees on the softmax loss, one tree per class and
+  round (:mod:`matchform.plans.boosting`).  MLlib's own boosting has two classes.
 
 Training rows are written once to the shared checkpoint folder and laid out
 by ``match_id`` in a fixed number of sorted partitions, so the same input in
@@ -18,10 +16,9 @@ any order gives the same fit.
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +29,7 @@ from matchform.functions.probability import pick
 from matchform.operators.metrics import forecast_scores
 from matchform.operators.ordinal import with_positions
 from matchform.operators.sampling import stratified_split
+from matchform.plans.boosting import BoostedParams, fit_boosted_trees
 from matchform.session import materialize
 from matchform.sources.feature_files import read_training_table
 
@@ -88,17 +86,6 @@ class ForestParams:
     feature_subset: str | None = None
 
 
-@dataclass
-class BoostedParams:
-    rounds: int = 400
-    max_depth: int = 6
-    step_size: float = 0.05
-    subsampling_rate: float = 0.9
-    feature_subset: str = "0.9"
-    seed: int = 42
-    max_bins: int = 32
-
-
 @dataclass
 class FittedModel:
     """A fitted outcome model: the learner(s), feature names and model type."""
@@ -110,49 +97,34 @@ class FittedModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Adds prob_away, prob_draw, prob_home and prediction to rows with ``features``."""
-        vec = rows.withColumn("ml_features", array_to_vector("features"))
         if self.model_type == "rf":
-            scored = self.learners[0].transform(vec)
-            probs = vector_to_array("probability")
-            out = scored.select(*rows.columns, *[probs[i].alias(f"prob_{c}") for i, c in enumerate(OUTCOMES)])
+            vec = rows.withColumn("ml_features", array_to_vector("features"))
+            scored = self.learners[0].transform(vec).withColumn("_mf_probs", vector_to_array("probability"))
         else:
-            scored = vec
-            for i, learner in enumerate(self.learners):
-                scored = learner.transform(scored).withColumn(f"_p{i}", vector_to_array("probability")[1]).drop(
-                    "rawPrediction", "probability", "prediction"
-                )
-            total = sum((F.col(f"_p{i}") for i in range(len(OUTCOMES))), F.lit(0.0))
-            out = scored.select(
-                *rows.columns, *[(F.col(f"_p{i}") / total).alias(f"prob_{c}") for i, c in enumerate(OUTCOMES)]
-            )
+            scored = rows.withColumn("_mf_probs", self.learners[0].probabilities("features"))
+        out = scored.select(*rows.columns, *[F.col("_mf_probs")[i].alias(f"prob_{c}") for i, c in enumerate(OUTCOMES)])
         return out.withColumn("prediction", pick("prob_away", "prob_draw", "prob_home"))
 
     def importances(self) -> list[tuple[str, float]]:
         """(feature, importance) pairs; the importances are >= 0 and sum to 1."""
-        if not self.learners or not all(hasattr(m, "featureImportances") for m in self.learners):
+        if not self.learners:
             raise AttributeError("the model has no feature importances")
-        totals = [0.0] * len(self.feature_names)
-        for m in self.learners:
-            vec = m.featureImportances.toArray()
-            for i in range(len(totals)):
-                totals[i] += float(vec[i])
-        s = sum(totals)
-        norm = [t / s if s > 0 else 1.0 / len(totals) for t in totals]
-        return list(zip(self.feature_names, norm))
+        if self.model_type == "xgb":
+            return list(zip(self.feature_names, self.learners[0].mean_gains(len(self.feature_names))))
+        found = self.learners[0].featureImportances.toArray()
+        total = float(found.sum())
+        return [(name, float(x) / total if total > 0 else 1.0 / len(found)) for name, x in zip(self.feature_names, found)]
 
 
-def _training_layout(train: DataFrame) -> tuple[DataFrame, int]:
-    spark = train.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stored = materialize(train.select("match_id", "features", "label_index"), "training-rows")
-    return _ml_frame(stored, partitions), partitions
+def _training_rows(train: DataFrame) -> DataFrame:
+    return materialize(train.select("match_id", "features", "label_index"), "training-rows")
 
 
 def fit_forest(train: DataFrame, feature_names: list[str], params: ForestParams | None = None) -> FittedModel:
     """Fits the random forest on model-input rows (``features``, ``label_index``)."""
     params = params or ForestParams()
     subset = params.feature_subset or str(max(1, int(math.floor(math.sqrt(len(feature_names))))))
-    frame, _ = _training_layout(train)
+    frame = _ml_frame(_training_rows(train), int(train.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     rf = RandomForestClassifier(
         featuresCol="ml_features",
         labelCol="ml_label",
@@ -171,29 +143,9 @@ def fit_forest(train: DataFrame, feature_names: list[str], params: ForestParams
 
 
 def fit_boosted(train: DataFrame, feature_names: list[str], params: BoostedParams | None = None) -> FittedModel:
-    """Fits one binary booster per class, concurrently, on model-input rows."""
-    params = params or BoostedParams()
-    frame, _ = _training_layout(train)
-
-    def fit_one(i: int):
-        binary = frame.withColumn("ml_label", (F.col("ml_label") == F.lit(float(i))).cast("double"))
-        gbt = GBTClassifier(
-            featuresCol="ml_features",
-            labelCol="ml_label",
-            maxIter=params.rounds,
-            maxDepth=params.max_depth,
-            stepSize=params.step_size,
-            subsamplingRate=params.subsampling_rate,
-            featureSubsetStrategy=params.feature_subset,
-            maxBins=params.max_bins,
-            seed=params.seed,
-            checkpointInterval=25,
-        )
-        return gbt.fit(binary)
-
-    with ThreadPoolExecutor(max_workers=len(OUTCOMES)) as pool:
-        learners = list(pool.map(fit_one, range(len(OUTCOMES))))
-    return FittedModel("xgb", list(feature_names), learners)
+    """Fits boosted trees for all classes jointly on model-input rows."""
+    model = fit_boosted_trees(_training_rows(train), len(feature_names), len(OUTCOMES), params or BoostedParams())
+    return FittedModel("xgb", list(feature_names), [model])
 
 
 def fit(model_type: str, train: DataFrame, feature_names: list[str], **overrides) -> FittedModel:

@@ -13,11 +13,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.functions.football import OUTCOMES
+from matchform.functions.football import OUTCOMES, season_of
 from matchform.operators import features as feat
 from matchform.operators import fixtures as fx
-from matchform.operators import form, market, matches, meetings, metrics, profile, quality, sampling, seasons, upcoming
-from matchform.plans import analysis, modelling, refresh
+from matchform.operators import drift, form, key_players, market, matches, meetings, metrics, profile, quality, recalibration
+from matchform.operators import sampling, seasons, upcoming
+from matchform.plans import analysis, backtest, modelling, refresh
 from matchform.plans.feature_job import feature_table_summary as summarize_feature_table
 from matchform.plans.feature_job import run_feature_job
 from matchform.session import materialize, scratch_path
@@ -28,6 +29,12 @@ from matchform.sources import load_shots, read_shot_events, read_table, table_pa
 
 FORM_WINDOW = 25
 AS_OF = datetime(2026, 1, 5, 0, 0, 0)
+RECALIBRATION_CUT = datetime(2025, 7, 1, 0, 0, 0)
+
+
+def stream_path(data_dir: str, name: str) -> str:
+    """A pattern that only the table's own file or folder matches; streams read patterns, not single files."""
+    return f"{table_path(data_dir, name)[:-1]}[t]"
 
 
 def shots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +106,11 @@ def head_to_head_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return meetings.head_to_head_form(match_table_of(spark, data_dir))
 
 
+def key_player_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player each team relied on most going into a match."""
+    return key_players.key_player_form(match_table_of(spark, data_dir), shot_events_of(spark, data_dir), FORM_WINDOW)
+
+
 def cold_start_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.cold_start_matches(match_table_of(spark, data_dir), FORM_WINDOW)
 
@@ -130,7 +142,7 @@ def latest_fixture_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merges the fixture feed into a state table; the newest version of a match wins."""
     root = scratch_path(spark, "fixture-state")
     stream_odds.maintain_fixture_state(
-        spark, f"{data_dir}/fixtures.parquet*", f"{root}/fixtures", f"{root}/checkpoint"
+        spark, stream_path(data_dir, "fixtures"), f"{root}/fixtures", f"{root}/checkpoint"
     )
     return stream_odds.current_fixture_state(spark, f"{root}/fixtures")
 
@@ -239,6 +251,14 @@ def forecast_vs_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.forecast_vs_market(latest, market_consensus(spark, data_dir), results)
 
 
+def recalibrated_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newer forecasts, corrected by how often each forecaster's earlier ones came true."""
+    table = materialize(match_table_of(spark, data_dir), "matches")
+    forecasts = forecasts_of(spark, data_dir)
+    scored = metrics.forecasts_with_outcomes(forecasts, matches.match_results(table))
+    return recalibration.recalibrated_forecasts(forecasts, scored, table, RECALIBRATION_CUT)
+
+
 # --- data quality ----------------------------------------------------------------
 
 
@@ -372,6 +392,12 @@ def holdout_prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.seeded_sample(scored, "match_id", n=10, seed=42)
 
 
+def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each season predicted by a forest of all earlier ones."""
+    rows = labelled_rows(spark, data_dir).join(match_seasons(spark, data_dir), "match_id")
+    return backtest.season_backtest(materialize(rows, "season-rows"), feat.NUMERIC_FEATURES)
+
+
 # --- fixtures still to be played ---------------------------------------------------
 
 
@@ -418,6 +444,17 @@ def feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.describe(feature_values(spark, data_dir), ["feature"])
 
 
+def match_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    return match_attributes(spark, data_dir).select("match_id", season_of("date").alias("season"))
+
+
+def feature_drift_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every model feature by season, compared with all seasons before."""
+    feats = match_features(spark, data_dir).join(match_seasons(spark, data_dir), "match_id")
+    columns = {c: c for c in feat.NUMERIC_FEATURES}
+    return drift.feature_drift(profile.unpivot(feats, ["season"], columns, name="feature"))
+
+
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.approx_quartiles(feature_values(spark, data_dir), ["feature"])
 
@@ -453,7 +490,7 @@ def stream_shot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the shot table into a landing table (rows with a match id) and a quarantine."""
     root = scratch_path(spark, "shot-ingest")
     stream_shots.ingest_shots(
-        spark, f"{data_dir}/shot_events.parquet*", f"{root}/landing", f"{root}/quarantine", f"{root}/checkpoints"
+        spark, stream_path(data_dir, "shot_events"), f"{root}/landing", f"{root}/quarantine", f"{root}/checkpoints"
     )
     return spark.read.parquet(f"{root}/landing")
 
@@ -461,7 +498,7 @@ def stream_shot_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "match-stream")
     stream_shots.maintain_match_table(
-        spark, f"{data_dir}/shot_events.parquet*", f"{root}/matches", f"{root}/checkpoint"
+        spark, stream_path(data_dir, "shot_events"), f"{root}/matches", f"{root}/checkpoint"
     )
     return stream_shots.current_match_table(spark, f"{root}/matches")
 
@@ -469,14 +506,14 @@ def stream_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "form-stream")
     stream_shots.maintain_team_form(
-        spark, f"{data_dir}/shot_events.parquet*", f"{root}/matches", f"{root}/form", f"{root}/checkpoint", FORM_WINDOW
+        spark, stream_path(data_dir, "shot_events"), f"{root}/matches", f"{root}/form", f"{root}/checkpoint", FORM_WINDOW
     )
     return stream_shots.current_team_form(spark, f"{root}/form")
 
 
 def stream_latest_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "odds-stream")
-    stream_odds.maintain_latest_odds(spark, f"{data_dir}/bookmaker_odds.parquet*", f"{root}/odds", f"{root}/checkpoint")
+    stream_odds.maintain_latest_odds(spark, stream_path(data_dir, "bookmaker_odds"), f"{root}/odds", f"{root}/checkpoint")
     return stream_odds.current_latest_odds(spark, f"{root}/odds")
 
 

@@ -99,3 +99,21 @@ def test_refresh_equals_full_rebuild_and_is_idempotent(spark, sf001, scratch_dir
     n = assert_matches_sql(final, sf001, features.MATCH_FEATURES_SQL)
     _, all_rows = duckdb_rows(sf001, features.MATCH_FEATURES_SQL)
     assert n == len(all_rows) and first < n
+
+
+def test_streams_read_only_the_named_table(spark, sf001, scratch_dir):
+    """Neighbours with longer names change nothing, whether the table is a file or a folder."""
+    odds = spark.read.parquet(os.path.join(sf001, "bookmaker_odds.parquet"))
+    for kind in ("file", "folder"):
+        data = os.path.join(scratch_dir, kind)
+        table = os.path.join(data, "bookmaker_odds.parquet")
+        parts = os.path.join(scratch_dir, f"parts-{kind}")
+        odds.limit(50).coalesce(1).write.parquet(table if kind == "folder" else parts)
+        if kind == "file":
+            os.makedirs(data)
+            part = next(n for n in os.listdir(parts) if n.endswith(".parquet"))
+            os.rename(os.path.join(parts, part), table)
+        odds.write.parquet(f"{table}.old")
+        odds.write.parquet(os.path.join(data, "bookmaker_odds.parquets"))
+        streamed = queries.stream_latest_odds(spark, data)
+        assert streamed.count() == spark.read.parquet(table).select("match_id", "bookmaker").distinct().count()
