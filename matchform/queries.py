@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from matchform.functions.football import OUTCOMES, season_of
 from matchform.operators import features as feat
 from matchform.operators import fixtures as fx
-from matchform.operators import drift, form, key_players, market, matches, meetings, metrics, profile, quality, recalibration
-from matchform.operators import sampling, seasons, upcoming
-from matchform.plans import analysis, backtest, modelling, refresh
+from matchform.operators import cleaning, drift, form, key_players, market, matches, meetings, metrics, profile, quality
+from matchform.operators import recalibration, sampling, seasons, upcoming
+from matchform.plans import analysis, backtest, modelling, refresh, tuning
 from matchform.plans.feature_job import feature_table_summary as summarize_feature_table
 from matchform.plans.feature_job import run_feature_job
 from matchform.session import materialize, scratch_path
@@ -278,6 +278,13 @@ def team_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.team_name_variants(shot_events_of(spark, data_dir))
 
 
+def cleaned_shots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the repaired shot log and its quarantine; returns the written shots."""
+    root = scratch_path(spark, "cleaned-shots")
+    cleaning.write_cleaned_shots(shot_events_of(spark, data_dir), f"{root}/shots", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/shots")
+
+
 def match_identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.match_identity_conflicts(shots(spark, data_dir))
 
@@ -392,6 +399,14 @@ def holdout_prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.seeded_sample(scored, "match_id", n=10, seed=42)
 
 
+def tune_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settings of the forest, ranked by cross-validation; the best one is kept as a fitted model."""
+    rows, test = labelled_rows(spark, data_dir), test_rows(spark, data_dir)
+    model, table = tuning.tune_forest(rows.where(~F.col("in_test")), test, feat.NUMERIC_FEATURES, seed=SPLIT_SEED)
+    _FITTED[_session_key(spark, data_dir) + ("tuned",)] = model
+    return table
+
+
 def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season predicted by a forest of all earlier ones."""
     rows = labelled_rows(spark, data_dir).join(match_seasons(spark, data_dir), "match_id")
