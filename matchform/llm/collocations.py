@@ -6,7 +6,7 @@ of a block of text, so phrases of every length cost a few array operations and
 no string is built.
 
 Frequent phrases are found by their number of words, single words first.  Each
-task adds up equal fingerprints, and a sorted shuffle of (fingerprint, count) pairs
+task adds up equal fingerprints, and a sorted shuffle of fingerprints with counts
 brings those of all tasks together.  Fingerprints whose total reaches the bound are
 marked in a bitmap of fixed size.  No phrase is more frequent than its parts, so
 longer runs count only where the two shorter ones inside them are marked.
@@ -41,6 +41,8 @@ BLOCK_BYTES, GATHERED = 1 << 20, 1 << 21
 DOCUMENTS, ROWS = 1 << 10, 1 << 16
 # The bitmap of frequent fingerprints: 8 MB, however large the corpus.
 BITMAP_BITS = 26
+# Totals are kept for the low bits of fingerprints, each in one number with a count of up to 16 bits.
+SHORT_BITS, COUNT_BITS = 40, 16
 
 _PUNCTUATION = ".,;:!?\n\x0b\x0c\r"
 _PLAIN = bytes.maketrans(
@@ -165,12 +167,20 @@ def _run_totals(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _frequent_fingerprints(texts: DataFrame, words: int, min_count: int, marked: np.ndarray) -> DataFrame:
-    """Fingerprints, ``code``, of runs of ``words`` words that occur at least ``min_count`` times in all texts."""
+    """Fingerprints, ``code``, of runs of ``words`` words that occur at least ``min_count`` times in all texts.
+
+    They are shortened, which makes the shuffle smaller and can only add some.
+    """
+    most = (1 << COUNT_BITS) - 1
 
     def summed(gathered: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         codes, counts = np.unique(np.concatenate(gathered), return_counts=True)
-        for i in range(0, len(codes), ROWS):
-            yield pa.RecordBatch.from_arrays([pa.array(codes[i : i + ROWS]), pa.array(counts[i : i + ROWS])], names=["code", "n"])
+        # A count that is too large for its bits takes several rows.
+        rows = (counts - 1) // most + 1
+        pairs = np.repeat(codes << COUNT_BITS, rows) | most
+        pairs[np.cumsum(rows) - 1] = codes << COUNT_BITS | counts - most * (rows - 1)
+        for i in range(0, len(pairs), ROWS):
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[i : i + ROWS])], names=["pair"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, size = [], 0
@@ -178,7 +188,7 @@ def _frequent_fingerprints(texts: DataFrame, words: int, min_count: int, marked:
             for lang, block in _blocks(batch):
                 for _, codes, _, _ in block.runs(words, _salt(lang), marked):
                     longest = codes
-                gathered.append(longest)
+                gathered.append(longest & (1 << SHORT_BITS) - 1)
                 size += len(longest)
                 if size > GATHERED:
                     yield from summed(gathered)
@@ -190,16 +200,18 @@ def _frequent_fingerprints(texts: DataFrame, words: int, min_count: int, marked:
         codes, counts = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
         for batch in batches:
             if batch.num_rows:
+                pairs = batch["pair"].to_numpy()
                 codes, counts = _run_totals(
-                    np.concatenate([codes, batch["code"].to_numpy()]), np.concatenate([counts, batch["n"].to_numpy()])
+                    np.concatenate([codes, pairs >> COUNT_BITS]), np.concatenate([counts, pairs & most])
                 )
                 # The last fingerprint can go on in the next batch.
                 yield pa.RecordBatch.from_arrays([pa.array(codes[:-1][counts[:-1] >= min_count])], names=["code"])
                 codes, counts = codes[-1:], counts[-1:]
         yield pa.RecordBatch.from_arrays([pa.array(codes[counts >= min_count])], names=["code"])
 
-    counted = texts.mapInArrow(count, "code long, n long")
-    return counted.repartition("code").sortWithinPartitions("code").mapInArrow(total, "code long")
+    counted = texts.mapInArrow(count, "pair long")
+    dealt = counted.repartition(F.shiftright("pair", COUNT_BITS)).sortWithinPartitions("pair")
+    return dealt.mapInArrow(total, "code long")
 
 
 def _bitmap(codes: DataFrame) -> np.ndarray:

@@ -67,7 +67,7 @@ def made_up_texts():
         drawn = rng.choice(words, rng.integers(0, 40))
         marks = rng.choice([" ", " ", " ", "  ", "\t ", ", ", "\n", "!? "], len(drawn))
         texts.append("".join(w + m for w, m in zip(drawn, marks)))
-    return [*texts, None, "", " \t\n.,", "a " * 500, "A", texts[0], texts[0]]
+    return [*texts, "often " * 70000, None, "", " \t\n.,", "a " * 500, "A", texts[0], texts[0]]
 
 
 def test_collocations_equal_a_plain_count(spark):
