@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from matchform.functions.football import OUTCOMES, season_of
 from matchform.operators import features as feat
 from matchform.operators import fixtures as fx
-from matchform.operators import cleaning, drift, form, key_players, market, matches, meetings, metrics, profile, quality
-from matchform.operators import recalibration, sampling, seasons, upcoming
+from matchform.operators import betting, cleaning, drift, form, key_players, market, matches, meetings, metrics, profile, quality
+from matchform.operators import recalibration, sampling, seasons, title_race, upcoming
 from matchform.plans import analysis, backtest, modelling, refresh, tuning
 from matchform.plans.feature_job import feature_table_summary as summarize_feature_table
 from matchform.plans.feature_job import run_feature_job
@@ -259,6 +259,27 @@ def recalibrated_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return recalibration.recalibrated_forecasts(forecasts, scored, table, RECALIBRATION_CUT)
 
 
+def value_bet_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the list of bets that looked profitable before kick-off; returns what they paid."""
+    table = materialize(match_table_of(spark, data_dir), "matches")
+    bets = betting.value_bets(
+        pre_kickoff_latest_forecasts(spark, data_dir),
+        closing_odds(spark, data_dir),
+        matches.match_results(table),
+        table.select("match_id", season_of("date").alias("season")),
+    )
+    return betting.betting_returns(materialize(bets, "value-bets"))
+
+
+def league_title_chances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected final points and title chances in every league season with matches to come."""
+    return title_race.league_title_chances(
+        fixtures_of(spark, data_dir),
+        read_table(spark, data_dir, "competitions"),
+        pre_kickoff_latest_forecasts(spark, data_dir),
+    )
+
+
 # --- data quality ----------------------------------------------------------------
 
 
@@ -430,6 +451,12 @@ def score_upcoming_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(rows).select("match_id", "prob_away", "prob_draw", "prob_home", "prediction")
 
 
+def upcoming_bet_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Our price of every upcoming match beside the bookmakers' best one."""
+    closing = materialize(closing_odds(spark, data_dir), "closing-odds")
+    return betting.bet_sheet(score_upcoming_fixtures(spark, data_dir), closing, market.market_consensus(closing))
+
+
 # --- the batch feature job and the stored table ------------------------------------
 
 
