@@ -3,10 +3,13 @@
 E-mail and network addresses, payment cards and phone numbers have forms that
 regular expressions and check digits describe.  They also serve as seeds: the
 two words before an identifier are its lexical pattern, and patterns and the
-identifiers they occur with form a graph.  Patterns are scored by the share of
+identifiers they occur with form a graph.  An identifier among these words counts
+as one, whatever it is.  Patterns are scored by the share of
 their identifiers that are known personal data, unknown identifiers by the
 patterns they occur with, and so on for a few rounds.  Identifiers after a
-pattern that is sure enough are reported too, whatever their form.
+pattern that is sure enough are reported too: after one for e-mail addresses those
+that are written in another way, such as ``jane.doe(at)example.com``, after the other
+ones those with enough digits.
 
 Everything is a column expression, join or aggregate.  Quantifiers in the
 expressions are possessive wherever that changes no match, so that long runs of
@@ -36,20 +39,27 @@ PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 SMALL_PARTS = rf"^{_BYTE}(?:\.{_BYTE}){{3}}$"
 
-# A token with a digit, and the number groups that follow it.
-IDENTIFIER = r"(?<!\S)[^\s0-9]*+[0-9]\S*+(?: [(0-9][0-9().-]*+)*+"
+# An "at" or "dot" that is spelled out, and the tokens that it joins.
+_AT, _DOT = (rf"[(\[{{<_](?i:{word})[)\]}}>_]" for word in ("at", "dot"))
+_SPELLED_OUT = rf"(?:\S*?{_AT}\S++|\S++ {_AT} \S++)(?: {_DOT} \S++)*+"
+# Or a token with a digit or an @, and the number groups that follow it.
+IDENTIFIER = rf"(?<!\S)(?:{_SPELLED_OUT}|[^\s0-9@]*+[0-9@]\S*+(?: [(0-9][0-9().-]*+)*+)"
+MAY_IDENTIFY = rf"[0-9@]|{_AT}"
+# What makes an identifier look like an address.
+HAS_AT, HAS_DOT = rf"@|{_AT}", rf"\.[\p{{L}}0-9]|{_DOT}"
 # Quotes, brackets and punctuation around an identifier are not part of it.
 OUTER = r"""^[^\p{L}0-9+]+|[^\p{L}0-9]+$"""
 
 
 def _located(text: Column, pattern: str) -> Column:
-    """Matches of ``pattern`` as structs of start, end (exclusive, code points) and value."""
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+    """Matches of ``pattern`` as structs of start, end (exclusive, code points), value and the gap before it."""
+    fields = "start:int,end:int,value:string,gap:string"
+    none = F.array().cast(f"array<struct<{fields}>>")
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.char_length(pair["gap"])
         end = start + F.char_length(pair["hit"])
-        found = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("value"))
+        found = F.struct(start.alias("start"), end.alias("end"), pair["hit"].alias("value"), pair["gap"].alias("gap"))
         return F.struct(end.alias("at"), F.array_append(state["found"], found).alias("found"))
 
     # Appending copies an array, so matches are gathered in chunks and the chunks joined at the end.
@@ -64,7 +74,7 @@ def _located(text: Column, pattern: str) -> Column:
     def locate(hits: Column) -> Column:
         pairs = F.arrays_zip(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(hits)).alias("gap"), hits.alias("hit"))
         starts = F.sequence(F.lit(1), F.size(hits), F.lit(CHUNK))
-        begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<array<struct<start:int,end:int,value:string>>>").alias("chunks"))
+        begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<struct<{fields}>>>").alias("chunks"))
         chunks = let(pairs, lambda p: F.transform(starts, lambda i: F.slice(p, i, CHUNK)))
         return F.when(F.size(hits) > 0, F.flatten(F.aggregate(chunks, begin, add_chunk)["chunks"])).otherwise(none)
 
@@ -119,11 +129,13 @@ def _identifiers(text: Column) -> Column:
 
     def trim(m: Column) -> Column:
         lead = F.char_length(F.regexp_extract(m["value"], r"^[^\p{L}0-9+]*+", 0))
-        context = F.substr(text, F.greatest(m["start"] - 59, F.lit(1)), F.least(m["start"], F.lit(60)))
+        # Words between this identifier and the last one, which stands for itself as "#".
+        first = m["start"] == F.char_length(m["gap"])
+        context = F.lower(F.when(first, m["gap"]).otherwise(F.concat(F.lit("#"), m["gap"])))
         return F.struct(
             (m["start"] + lead).alias("start"),
             F.regexp_replace(m["value"], OUTER, "").alias("value"),
-            F.regexp_extract(F.lower(context), r"(?:^|\s)(\S+\s+\S+)\s+$", 1).alias("words"),
+            F.regexp_extract(context, r"(?:^|\s)(\S++\s++\S++)\s++$", 1).alias("words"),
         )
 
     def describe(m: Column) -> Column:
@@ -142,11 +154,12 @@ def _identifiers(text: Column) -> Column:
             F.regexp_replace(m["words"], r"\s+", " ").alias("pattern"),
             kind.alias("kind"),
             digits.alias("digits"),
+            (value.rlike(HAS_AT) & value.rlike(HAS_DOT)).alias("address"),
         )
 
-    none = F.array().cast("array<struct<start:int,end:int,value:bigint,pattern:string,kind:int,digits:int>>")
+    none = F.array().cast("array<struct<start:int,end:int,value:bigint,pattern:string,kind:int,digits:int,address:boolean>>")
     trimmed = F.filter(F.transform(_located(text, IDENTIFIER), trim), lambda m: m["words"] != "")
-    return F.when(text.rlike("[0-9]"), F.transform(trimmed, describe)).otherwise(none)
+    return F.when(text.rlike(MAY_IDENTIFY), F.transform(trimmed, describe)).otherwise(none)
 
 
 def score_patterns(edges: DataFrame, rounds: int, min_seeds: int) -> DataFrame:
@@ -184,8 +197,9 @@ def find_private_data(
 ) -> DataFrame:
     """Spans of personal data in every document.
 
-    Identifiers of unknown form count if they have ``min_digits`` digits and
-    follow a pattern that scores at least ``min_score`` for one kind.  A null text
+    Identifiers of unknown form count if they follow a pattern that scores at least
+    ``min_score`` for one kind, and look like an address (e-mail) or have
+    ``min_digits`` digits (the other kinds).  A null text
     is empty.  Returns ``doc_id``, ``known`` (spans of the four forms) and
     ``spans`` (those and the discovered ones), arrays of structs of start, kind
     (place in KINDS) and end in code points, end exclusive, sorted.  Rows with
@@ -203,7 +217,8 @@ def find_private_data(
     scanned = materialize(scanned, "private-data")
 
     found = scanned.select("place", F.explode("identifiers").alias("i")).select("place", "i.*")
-    edges = found.filter(F.col("kind").isNotNull() | (F.col("digits") >= min_digits))
+    unknown = F.col("kind").isNull() & (F.col("address") | (F.col("digits") >= min_digits))
+    edges = found.filter(F.col("kind").isNotNull() | unknown)
     edges = edges.groupBy("pattern", "value").agg(F.min("kind").alias("kind"))
     best = Window.partitionBy("pattern").orderBy(F.col("score").desc(), "kind")
     sure = (
@@ -214,8 +229,9 @@ def find_private_data(
         .select("pattern", F.col("kind").alias("new_kind"))
     )
     discovered = (
-        found.filter(F.col("kind").isNull() & (F.col("digits") >= min_digits))
+        found.filter(unknown)
         .join(sure, "pattern")
+        .filter(F.col("address") == (F.col("new_kind") == KINDS.index("email")))
         .groupBy("place")
         .agg(F.collect_list(F.struct("start", F.col("new_kind").alias("kind"), "end")).alias("more"))
     )

@@ -204,6 +204,30 @@ def test_personal_data_of_known_and_unseen_forms(spark):
     assert any(got[i].known == "" for i in range(100, 500))
 
 
+def test_disguised_addresses_are_found_by_their_context(spark):
+    # Addresses and numbers are made up for the test.
+    long_word = "x" * 90
+    seeds = [(i, f"Questions? Please write to user{i}@mail.example.org soon") for i in range(12)]
+    seeds += [(20 + i, f"{long_word} calls +44 20 7946 0{i}00 today") for i in range(8)]
+    unseen = {
+        50: ("write to jane.doe(at)example.com!", "email", "jane.doe(at)example.com"),
+        51: ("so write  to Jane [AT] example [dot] com", "email", "Jane [AT] example [dot] com"),
+        52: ("write to jané@exämple.org, please", "email", "jané@exämple.org"),
+        53: (f"and {long_word} calls 020 7946 0123 now", "phone", "020 7946 0123"),
+        # Neither an address nor after a known pattern.
+        54: ("write to look_at_me or 12345678", None, None),
+        55: ("we met jane.doe(at)example.com there", None, None),
+        56: ("write to everyone at example.com", None, None),
+    }
+    rows = seeds + [(i, text) for i, (text, _, _) in unseen.items()]
+    found = find_private_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = {r.doc_id: r for r in found.select("doc_id", span_list(F.col("known")).alias("known"), span_list(F.col("spans")).alias("spans")).collect()}
+    for i, (text, kind, value) in unseen.items():
+        start = text.index(value) if value else 0
+        assert (got[i].known, got[i].spans) == ("", f"{kind}:{start}:{start + len(value)}" if value else ""), text
+    assert all(got[i].known == got[i].spans != "" for i, _ in seeds)
+
+
 def test_licenses_are_found_by_their_shingles(spark):
     mit, gpl, bsd = TEMPLATES["MIT"][2], TEMPLATES["GPL-3.0"][1], TEMPLATES["BSD"][0]
     rows = [(1, None), (2, ""), (3, f"x {mit.replace('modify, merge', 'change')} y"), (4, "é " * 300 + gpl), (5, "word " * 20000), (5, bsd), (6, gpl[:60])]
