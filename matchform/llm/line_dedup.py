@@ -4,7 +4,8 @@ Navigation bars, footers and licence lines repeat across a corpus.  Lines are
 exploded, normalised and hashed; a line found in at least ``min_docs``
 documents stays only in the document with the largest id that holds it.  Only
 hashes and positions are shuffled to find such lines; the text itself moves
-once, when each document is reassembled from the positions it keeps.
+once, when each document is reassembled from the positions it keeps.  The places
+of very common lines are dealt to many tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +14,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.text import ASCII_SPACE, ascii_lower, whole_row
+from matchform.session import materialize
+
+LINE = ["key", "key2"]
+# A shared line is split if it holds more than this part of all places, so no more lines than this can be.
+PIECES = 1000
+
+
+def _places_of_shared_lines(keys: DataFrame, shared: DataFrame) -> DataFrame:
+    """``keys`` joined with ``shared`` (stored, with ``n_places``), no task getting a whole common line."""
+    places = shared.agg(F.sum("n_places")).first()[0] or 0
+    piece = places // PIECES + 1
+    shared = shared.withColumn("pieces", F.ceil(F.col("n_places") / piece))
+    common = shared.filter("pieces > 1").select(*LINE, "pieces")
+    dealt = keys.join(F.broadcast(common), LINE, "left").withColumn(
+        "piece", F.pmod(F.xxhash64("doc_id", "position"), F.coalesce("pieces", F.lit(1)))
+    )
+    copies = shared.select(*LINE, "keeper", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)).alias("piece"))
+    return dealt.join(copies, [*LINE, "piece"])
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
@@ -48,12 +67,16 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
         )
     )
     shared = (
-        keys.groupBy("key", "key2")
-        .agg(F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper"))
+        keys.groupBy(*LINE)
+        .agg(
+            F.count_distinct("doc_id").alias("n_docs"),
+            F.max("doc_id").alias("keeper"),
+            F.count(F.lit(1)).alias("n_places"),
+        )
         .filter(F.col("n_docs") >= min_docs)
     )
     dropped = (
-        keys.join(shared, ["key", "key2"])
+        _places_of_shared_lines(keys, materialize(shared, "shared-lines"))
         .filter(F.col("doc_id") != F.col("keeper"))
         .groupBy("doc_id", "version")
         .agg(F.collect_set("position").alias("dropped"))
