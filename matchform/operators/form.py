@@ -12,7 +12,8 @@ Form going into a match is computed over earlier rows only:
 Both timelines are laid out in one pass: every panel row is emitted once in
 scope ``all`` and once in scope ``home`` or ``away``; positions and windows
 then run per (team, scope) with the skew-safe operators of
-:mod:`matchform.operators.ordinal`.
+:mod:`matchform.operators.ordinal`.  Rest days and each kind of mean can also be had
+alone; then only that timeline and its columns are sorted and stored.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from matchform.functions.football import FIRST_MATCH_REST_DAYS, elapsed_days, match_points
 from matchform.operators.ordinal import (
@@ -93,19 +95,55 @@ def team_match_panel(matches: DataFrame) -> DataFrame:
     )
 
 
-def rows_that_can_change(matches: DataFrame, versions: DataFrame) -> DataFrame:
-    """Timeline rows (``match_id``, ``team``) whose form can differ after some matches changed.
+def _sides(matches: DataFrame) -> DataFrame:
+    """Each match once per team; ``at`` compares like timelines do, missing kick-offs first."""
+    views = F.array(
+        *[F.struct(F.col(t).alias("team"), F.lit(t == "home_team").alias("is_home")) for t in ("home_team", "away_team")]
+    )
+    return matches.select("match_id", "date", F.struct("date").alias("at"), F.inline(views))
 
-    ``versions`` holds the changed matches as they were and as they are.  Form
-    looks only backwards, so a team's rows before its earliest changed kick-off stay.
-    """
 
-    # Missing kick-offs come first on timelines, and also when structs are compared.
-    def sides(table: DataFrame) -> DataFrame:
-        return table.select("match_id", F.struct("date").alias("at"), F.explode(F.array("home_team", "away_team")).alias("team"))
+def _spans(sides: DataFrame) -> DataFrame:
+    return sides.groupBy("team").agg(F.min("at").alias("since"), F.max("at").alias("until"))
 
-    since = sides(versions).groupBy("team").agg(F.min("at").alias("since"))
-    return sides(matches).join(since, "team").where(F.col("at") >= F.col("since")).select("match_id", "team").distinct()
+
+def rows_that_can_change(matches: DataFrame, versions: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """Timeline rows (``match_id``, ``team``) whose form can differ after some matches changed.
+
+    ``versions`` holds the changed matches as they were and as they are.  Form looks
+    back ``window`` matches, so a team's rows before its earliest changed kick-off stay,
+    and so do those more than ``window`` matches of their venue type after its latest.
+    """
+    rows = _sides(matches).join(_spans(_sides(versions)), "team").where(F.col("at") >= F.col("since"))
+    later = F.col("at") > F.col("until")
+    following = with_positions(
+        rows.where(later).select("match_id", "date", "team", "is_home"),
+        ["team", "is_home"],
+        timeline_order(),
+        label="following",
+    ).where(F.col("position") <= window)
+    return rows.where(~later).select("match_id", "team").union(following.select("match_id", "team")).distinct()
+
+
+def matches_behind(matches: DataFrame, rows: DataFrame, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """The matches that the form of some timeline rows (``match_id``, ``team``) is made of, and their own.
+
+    These are, per team, the matches from its first to its last such row and the
+    ``window`` ones of each venue type before.
+    """
+    sides = _sides(matches)
+    spans = _spans(sides.join(rows, ["match_id", "team"], "left_semi"))
+    reached = sides.join(spans, "team").where(F.col("at") <= F.col("until"))
+    earlier = F.col("at") < F.col("since")
+    latest_first = [F.col("date").desc(), F.col("match_id").desc()]
+    recent = with_positions(
+        reached.where(earlier).select("match_id", "date", "team", "is_home"),
+        ["team", "is_home"],
+        latest_first,
+        label="preceding",
+    ).where(F.col("position") <= window)
+    needed = reached.where(~earlier).select("match_id").union(recent.select("match_id")).distinct()
+    return matches.join(needed, "match_id", "left_semi")
 
 
 def scoped(panel: DataFrame) -> DataFrame:
@@ -114,6 +152,48 @@ def scoped(panel: DataFrame) -> DataFrame:
     return panel.withColumn("scope", F.explode(F.array(F.lit(SCOPE_ALL), venue)))
 
 
+def _rest_days(ordered: WindowSpec) -> Column:
+    previous = F.lag("date", 1).over(ordered)
+    return F.coalesce(elapsed_days(previous, F.col("date")), F.lit(FIRST_MATCH_REST_DAYS).cast("bigint"))
+
+
+def _one_timeline(
+    matches: DataFrame, group: list[str], values: list[str], window: int, block_size: int
+) -> tuple[DataFrame, WindowSpec]:
+    """Panel rows with only ``values``, in blocks, and the window that orders each group's block."""
+    panel = panel_rows(matches).select("match_id", "date", "team", "is_home", *values)
+    placed = with_positions(panel, group, timeline_order(), name="position", size_name="_group_size", label="timeline")
+    return block_halo(placed, "position", "_group_size", window, block_size), trailing_window(group, "position")
+
+
+def rest_days(matches: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Whole days since each team's previous match at any venue; 7 before its first."""
+    rows, ordered = _one_timeline(matches, ["team"], [], 1, block_size)
+    rested = rows.withColumn("rest_days", _rest_days(ordered))
+    return rested.where(F.col("_mf_halo") == 0).select("match_id", "team", "is_home", "rest_days")
+
+
+def rolling_form(matches: DataFrame, window: int = DEFAULT_WINDOW, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Means over each team's previous ``window`` matches at any venue."""
+    return _rolled(matches, ["team"], ROLL_VALUES, "roll_", window, block_size)
+
+
+def rolling_venue_form(matches: DataFrame, window: int = DEFAULT_WINDOW, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Means over each team's previous ``window`` matches at the same venue type."""
+    return _rolled(matches, ["team", "is_home"], VENUE_VALUES, "roll_venue_", window, block_size)
+
+
+def _rolled(
+    matches: DataFrame, group: list[str], values: list[str], prefix: str, window: int, block_size: int
+) -> DataFrame:
+    rows, ordered = _one_timeline(matches, group, values, window, block_size)
+    frame = ordered.rowsBetween(-window, -1)
+    rolled = rows.select(
+        "match_id", "team", "is_home", "_mf_halo", *[F.avg(c).over(frame).alias(f"{prefix}{c}") for c in values]
+    )
+    return rolled.where(F.col("_mf_halo") == 0).drop("_mf_halo")
+
+
 def form_rows(
     matches: DataFrame,
     window: int = DEFAULT_WINDOW,
@@ -133,11 +213,9 @@ def form_rows(
     expanded = block_halo(positioned, "position", "_group_size", window, block_size)
     ordered = trailing_window(["team", "scope"], "position")
     frame = ordered.rowsBetween(-window, -1)
-    previous = F.lag("date", 1).over(ordered)
-    rest = F.coalesce(elapsed_days(previous, F.col("date")), F.lit(FIRST_MATCH_REST_DAYS).cast("bigint"))
     rolled = expanded.select(
         "*",
-        rest.alias("rest_days"),
+        _rest_days(ordered).alias("rest_days"),
         *[F.avg(c).over(frame).alias(f"roll_{c}") for c in ROLL_VALUES],
     )
     return rolled.where(F.col("_mf_halo") == 0).drop("_mf_halo", "_mf_block", "_group_size")

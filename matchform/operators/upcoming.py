@@ -74,8 +74,11 @@ def upcoming_fixture_features(
 ) -> DataFrame:
     """Form features of each scheduled fixture from the played matches before it."""
     upcoming = upcoming_fixtures(fixtures)
-    played = scoped(panel_rows(matches, payload=True)).withColumn("_fixture", F.lit(False))
-    future = scoped(_fixture_panel(upcoming)).withColumn("_fixture", F.lit(True))
+    fixture_panel = _fixture_panel(upcoming)
+    # Only the history of teams with a fixture is sorted and stored.
+    history = panel_rows(matches, payload=True).join(fixture_panel.select("team").distinct(), "team", "left_semi")
+    played = scoped(history).withColumn("_fixture", F.lit(False))
+    future = scoped(fixture_panel).withColumn("_fixture", F.lit(True))
     rows = played.unionByName(future)
 
     by_kind = with_positions(

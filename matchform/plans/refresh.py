@@ -15,8 +15,9 @@ State kept under one root folder:
     is redone from the start (its log folders are overwritten).
 
 A run replaces feature rows only where they can change: in matches of the
-teams of a touched match (under its old and new names), from its kick-off on.
-Form is computed for these from the timelines of the teams that play in them.
+teams of a touched match (under its old and new names), from its kick-off until
+it has left their form windows.  Form is computed for these from the matches in
+the windows of the teams that play in them.
 """
 
 from __future__ import annotations
@@ -25,8 +26,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchform.operators.features import FEATURE_COLUMNS, match_features
-from matchform.operators.form import DEFAULT_WINDOW, rows_that_can_change
+from matchform.operators.form import DEFAULT_WINDOW, matches_behind, rows_that_can_change
 from matchform.operators.matches import ATTRIBUTE_COLUMNS, SIDES, _fold_versions, match_table_from_versions
+from matchform.session import materialize
 from matchform.streaming import changelog
 
 PARTIAL_KEYS = ["match_id", *ATTRIBUTE_COLUMNS]
@@ -103,6 +105,7 @@ def refresh_features(
     partials = changelog.latest(spark, f"{root}/partials", PARTIAL_KEYS, PARTIAL_KEYS + PARTIAL_VALUES)
     # A match waits until some load has brought its kick-off and both teams.
     matches = match_table_from_versions(partials, strict=False).dropna(subset=["date", "home_team", "away_team"])
+    matches = materialize(matches, "refreshed-matches")
     changed = matches.join(touched_ids, "match_id", "left_semi")
     if old_matches is None:
         versions = changed
@@ -111,16 +114,11 @@ def refresh_features(
         versions = changed.select("match_id", "date", "home_team", "away_team").unionByName(
             complete.select("match_id", "date", "home_team", "away_team")
         )
-    affected = matches.join(rows_that_can_change(matches, versions), "match_id", "left_semi")
-
-    def involving(table: DataFrame, names: DataFrame) -> DataFrame:
-        home = table.join(names.withColumnRenamed("team", "home_team"), "home_team", "left_semi")
-        away = table.join(names.withColumnRenamed("team", "away_team"), "away_team", "left_semi")
-        return home.unionByName(away).distinct()
-
-    neighbours = affected.select(F.explode(F.array("home_team", "away_team")).alias("team")).distinct()
-    timelines = involving(matches, neighbours)
-    feats = match_features(timelines, window).join(affected.select("match_id"), "match_id", "left_semi")
+    affected = matches.join(rows_that_can_change(matches, versions, window), "match_id", "left_semi")
+    affected = materialize(affected.select("match_id", "home_team", "away_team"), "affected-matches")
+    both_teams = affected.select("match_id", F.explode(F.array("home_team", "away_team")).alias("team"))
+    feats = match_features(matches_behind(matches, both_teams, window), window)
+    feats = feats.join(affected.select("match_id"), "match_id", "left_semi")
     previous_ids = (
         changelog.latest(
             spark, f"{root}/features", ["match_id"], KEYED_FEATURE_COLUMNS, before=batch

@@ -81,17 +81,15 @@ def team_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rest_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return team_form(spark, data_dir).select("match_id", "team", "is_home", "rest_days")
+    return form.rest_days(match_table_of(spark, data_dir))
 
 
 def rolling_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    cols = [f"roll_{c}" for c in form.ROLL_VALUES]
-    return team_form(spark, data_dir).select("match_id", "team", "is_home", *cols)
+    return form.rolling_form(match_table_of(spark, data_dir), FORM_WINDOW)
 
 
 def rolling_venue_form(spark: SparkSession, data_dir: str) -> DataFrame:
-    cols = [f"roll_venue_{c}" for c in form.VENUE_VALUES]
-    return team_form(spark, data_dir).select("match_id", "team", "is_home", *cols)
+    return form.rolling_venue_form(match_table_of(spark, data_dir), FORM_WINDOW)
 
 
 def team_form_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

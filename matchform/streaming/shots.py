@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchform.operators.form import TEAM_FORM_COLUMNS, rows_that_can_change, team_form
+from matchform.operators.form import TEAM_FORM_COLUMNS, matches_behind, rows_that_can_change, team_form
 from matchform.operators.matches import MATCH_TABLE_COLUMNS, SIDES, _earliest_value, on_target, shooting_side
 from matchform.sources.shots import SHOT_EVENTS_SCHEMA, missing_as_null
+from matchform.session import materialize
 from matchform.streaming import changelog
 
 
@@ -161,22 +162,19 @@ def maintain_team_form(
 
     After a batch changes some matches, the rows of every team involved (under
     its new and its previous name) are recomputed from the earliest changed
-    kick-off on, so a late row of an old match revises the later form rows of
-    both teams and no others.  Form rows are stored in a change log keyed by
+    kick-off until the change has left the form windows, so a late row of an old
+    match revises the next form rows of both teams and no others.  Form rows are stored in a change log keyed by
     (match_id, is_home).
     """
 
     def refresh(changed: DataFrame, batch_id: int) -> None:
-        current = current_match_table(spark, table_log)
+        current = materialize(current_match_table(spark, table_log), "current-matches")
         before = changelog.latest(spark, table_log, ["match_id"], MATCH_TABLE_COLUMNS, before=batch_id)
         before = before.join(changed.select("match_id"), "match_id", "left_semi")
         columns = ["match_id", "date", "home_team", "away_team"]
-        redo = rows_that_can_change(current, changed.select(*columns).unionByName(before.select(*columns)))
-        teams = redo.select("team").distinct()
-        involved = current.join(
-            teams.withColumnRenamed("team", "home_team"), "home_team", "left_semi"
-        ).unionByName(current.join(teams.withColumnRenamed("team", "away_team"), "away_team", "left_semi")).distinct()
-        form = team_form(involved, window).join(redo, ["match_id", "team"], "left_semi")
+        versions = changed.select(*columns).unionByName(before.select(*columns))
+        redo = materialize(rows_that_can_change(current, versions, window), "changed-form")
+        form = team_form(matches_behind(current, redo, window), window).join(redo, ["match_id", "team"], "left_semi")
         changelog.write_changes(form.select(*TEAM_FORM_COLUMNS), form_log, batch_id)
 
     maintain_match_table(spark, source_dir, table_log, checkpoint_dir, files_per_batch, on_batch=refresh, file_glob=file_glob)

@@ -48,3 +48,16 @@ def test_short_window_frames(spark, sf001):
     df = form.team_form(matches_df, window=3, block_size=5)
     sql = "WITH" + form.team_form_ctes(3) + "\nSELECT " + ", ".join(form.TEAM_FORM_COLUMNS) + " FROM team_form"
     assert_matches_sql(df, sf001, sql)
+
+
+def test_single_timelines_agree_with_the_joint_one(spark, sf001):
+    matches_df = queries.match_table_of(spark, sf001)
+    whole = "WITH" + form.team_form_ctes(3) + "\nSELECT {} FROM team_form"
+    keys = ["match_id", "team", "is_home"]
+    for df in (
+        form.rest_days(matches_df, block_size=4),
+        form.rolling_form(matches_df, window=3, block_size=5),
+        form.rolling_venue_form(matches_df, window=3, block_size=5),
+    ):
+        assert df.columns[:3] == keys
+        assert_matches_sql(df, sf001, whole.format(", ".join(df.columns)))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchform import queries
 from matchform.operators.features import match_features
+from matchform.operators.form import matches_behind, team_form
 from matchform.operators.matches import match_table
 from matchform.operators.upcoming import upcoming_fixture_features
 from matchform.plans import refresh
@@ -52,17 +53,32 @@ def test_a_stopped_refresh_starts_over(spark, sf001, scratch_dir, monkeypatch, s
     assert [r[:] for r in again.orderBy("match_id").collect()] == [r[:] for r in whole.orderBy("match_id").collect()]
 
 
-def test_a_late_match_rewrites_only_later_rows(spark, sf001, scratch_dir):
+@pytest.mark.parametrize("window", [25, 3])
+def test_a_late_match_rewrites_only_the_next_rows(spark, sf001, scratch_dir, window):
     shots = queries.load_shots_query(spark, sf001)
     matches = match_table(shots)
     late = matches.orderBy("date", "match_id").collect()[matches.count() * 3 // 4]
     root = f"{scratch_dir}/store"
-    refresh.refresh_features(spark, shots.where(F.col("match_id") != late.match_id), root, "first")
-    stored = refresh.refresh_features(spark, shots.where(F.col("match_id") == late.match_id), root, "late")
+    refresh.refresh_features(spark, shots.where(F.col("match_id") != late.match_id), root, "first", window)
+    stored = refresh.refresh_features(spark, shots.where(F.col("match_id") == late.match_id), root, "late", window)
     columns = ["match_id", F.round("home_roll_xg", 9), F.round("away_venue_points", 9), "rest_days_diff"]
-    assert rows(stored.select(*columns).toDF(*"abcd")) == rows(match_features(matches).select(*columns).toDF(*"abcd"))
+    assert rows(stored.select(*columns).toDF(*"abcd")) == rows(match_features(matches, window).select(*columns).toDF(*"abcd"))
     written = spark.read.parquet(refresh.changelog.batch_path(f"{root}/features", 2)).join(matches.select("match_id", "date"), "match_id")
     assert written.agg(F.min("date")).first()[0] == late.date
+    # The match itself, and the next ones of each team at home and away.
+    assert written.count() <= 1 + 2 * 2 * window
+
+
+def test_form_is_made_of_the_matches_in_its_windows(spark, sf001):
+    matches = match_table(queries.load_shots_query(spark, sf001))
+    late = matches.orderBy("date", "match_id").collect()[matches.count() * 3 // 4]
+    row = spark.createDataFrame([(late.match_id, late.home_team)], "match_id long, team string")
+    behind = matches_behind(matches, row, window=4)
+    assert behind.count() == 1 + 2 * 4
+    alone, whole = (
+        team_form(table, 4).where((F.col("match_id") == late.match_id) & F.col("is_home")) for table in (behind, matches)
+    )
+    assert alone.collect() == whole.collect()
 
 
 def test_a_fixture_does_not_know_its_own_result(spark, sf001):
