@@ -12,8 +12,8 @@ long prefix with any other.  So suffixes are sorted only where they can matter:
 3. What is left are the edges of repeats.  Their suffixes are exchanged as sorted,
    front-coded runs and merged by a loser tree that compares two suffixes only
    from the prefix they are known to share.  The common prefixes of neighbours
-   bound how far each suffix matches another, and the strings within that bound
-   are compared by their hashes.
+   tell which strings agree from their anchor on; the few bytes before it are
+   compared by their hashes.
 
 Each document is then cut once, by all repeated ranges that were found in it.
 """
@@ -151,36 +151,48 @@ def merge_runs(runs: list[tuple[list[int], list[bytes]]]) -> Iterator[tuple[int,
             node //= 2
 
 
-def repeated_ranges(rows: list[tuple], suffixes: list[bytes], prefixes: list[int], length: int) -> list[tuple]:
-    """Repeated ranges around anchors, given their suffixes' order.
+def repeated_ranges(rows: list[tuple], prefixes: list[int], length: int) -> list[tuple]:
+    """Repeated ranges around anchors whose suffixes are sorted.
 
-    A row is (owner, version, first, last, anchor, copies, bytes before the anchor).
+    A row is (owner, version, first, last, anchor, copies, bytes before the anchor), and
+    ``prefixes`` holds what each suffix shares with the one before.  A string reaches some
+    bytes past its anchor; these are equal throughout a run of suffixes that share at least
+    as many.  So strings are equal if they fall in the same run and agree before the anchor,
+    where hashes compare them.
     """
-    bound = np.maximum(prefixes, [*prefixes[1:], 0])
+    shared = np.array(prefixes, dtype=np.int64)
+    bound = np.maximum(shared, [*prefixes[1:], 0])
     first, last, anchor = (np.array([r[i] for r in rows], dtype=np.int64) for i in (2, 3, 4))
     # Strings that start at i need length - (anchor - i) bytes from the anchor on.
     last = np.minimum(last, anchor + bound - length)
     kept = np.flatnonzero(last >= first)
     if not len(kept):
         return []
-    joined = [rows[i][6] + suffixes[i] for i in kept]
-    hasher = Hasher(np.frombuffer(b"".join(joined), dtype=np.uint8))
-    offsets = np.cumsum([0] + [len(j) for j in joined[:-1]])
     counts = last[kept] - first[kept] + 1
     owner = np.repeat(np.arange(len(kept)), counts)
     step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    starts = offsets[owner] + step
-    hashes = hasher.of(starts, starts + length)
-    _, inverse = np.unique(hashes, return_inverse=True)
-    copies = np.array([rows[i][5] for i in kept])
-    again = np.bincount(inverse, copies[owner])[inverse] > 1
-    again &= copies[owner] == 1
-    owner, place = owner[again], (first[kept][owner] + step)[again]
-    if not len(owner):
+    row, place = kept[owner], first[kept][owner] + step
+    after = length - (anchor[row] - place)
+
+    run = np.empty(len(row), dtype=np.int64)
+    by_reach = np.argsort(after, kind="stable")
+    edges = np.flatnonzero(np.diff(after[by_reach], prepend=-1, append=-1))
+    for a, b in zip(edges, edges[1:]):
+        begins = np.where(shared < after[by_reach[a]], np.arange(len(shared)), 0)
+        run[by_reach[a:b]] = np.maximum.accumulate(begins)[row[by_reach[a:b]]]
+
+    hasher = Hasher(np.frombuffer(b"".join([rows[i][6] for i in kept]), dtype=np.uint8))
+    stops = np.cumsum([len(rows[i][6]) for i in kept])[owner]
+    before = hasher.of(stops - (anchor[row] - place), stops)
+    _, inverse = np.unique(before + (run * (length + 1) + after).astype(np.uint64) * np.uint64(_BASE), return_inverse=True)
+    copies = np.array([r[5] for r in rows])[row]
+    again = (np.bincount(inverse, copies)[inverse] > 1) & (copies == 1)
+    row, place = row[again], place[again]
+    if not len(row):
         return []
-    begins = np.flatnonzero(np.concatenate(([True], (np.diff(owner) != 0) | (np.diff(place) != 1))))
-    ends = np.concatenate((begins[1:], [len(owner)])) - 1
-    return [(*rows[kept[owner[b]]][:2], int(place[b]), int(place[e]) + length) for b, e in zip(begins, ends)]
+    begins = np.flatnonzero(np.concatenate(([True], (np.diff(row) != 0) | (np.diff(place) != 1))))
+    ends = np.concatenate((begins[1:], [len(row)])) - 1
+    return [(*rows[row[b]][:2], int(place[b]), int(place[e]) + length) for b, e in zip(begins, ends)]
 
 
 def drop_repeated_strings(docs: DataFrame, length: int = 400, range_suffixes: int = 20000) -> DataFrame:
@@ -255,13 +267,12 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, range_suffixes: in
         run = table["run"].to_numpy()
         cuts = np.flatnonzero(np.concatenate(([True], run[1:] != run[:-1], [True]))).tolist()
         shared, rest = table["shared"].to_pylist(), table["rest"].to_pylist()
-        order, suffixes, prefixes = [], [], []
-        for number, place, suffix, prefix in merge_runs([(shared[a:b], rest[a:b]) for a, b in zip(cuts, cuts[1:])]):
+        order, prefixes = [], []
+        for number, place, _, prefix in merge_runs([(shared[a:b], rest[a:b]) for a, b in zip(cuts, cuts[1:])]):
             order.append(cuts[number] + place)
-            suffixes.append(suffix)
             prefixes.append(prefix)
         rows = list(zip(*(table[c].take(order).to_pylist() for c in ("owner", "version", "first", "last", "anchor", "copies", "before"))))
-        found = zip(*repeated_ranges(rows, suffixes, prefixes, length))
+        found = zip(*repeated_ranges(rows, prefixes, length))
         columns = list(found) or [[], [], [], []]
         return pa.Table.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],

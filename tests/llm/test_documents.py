@@ -25,7 +25,7 @@ from matchform.llm.mixing import mix_sources, mixed_texts
 from matchform.llm.packing import pack_documents
 from matchform.llm.private_data import find_private_data, span_list
 from matchform.llm.simhash import near_duplicates
-from matchform.llm.suffix_dedup import drop_repeated_strings, front_code, merge_runs
+from matchform.llm.suffix_dedup import drop_repeated_strings, front_code, merge_runs, repeated_ranges
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, size long"
 
@@ -93,6 +93,19 @@ def test_merged_runs_are_sorted_and_know_their_common_prefixes():
     assert [m[3] for m in merged] == front_code(strings)[0]
 
 
+def test_common_prefixes_decide_what_is_repeated():
+    # Strings of 8 bytes around an anchor at 3; the first two texts agree from 1 to 13.
+    data = [b"abcdefghijklmno", b"xbcdefghijklmyz", b"xxcdefghzzzzzzz"]
+    data.sort(key=lambda d: d[3:])
+    rows = [(d[0] * 256 + d[1], 0, 0, 3, 3, 1, d[:3]) for d in data]
+    shared, _ = front_code([d[3:] for d in data])
+    found = lambda prefixes: {(r[2], r[3]) for r in repeated_ranges(rows, prefixes, 8)}
+    assert shared == [0, 10, 5]
+    assert found(shared) == {(1, 11)}
+    assert found([0, 7, 5]) == {(1, 10)}
+    assert found([0, 0, 0]) == set()
+
+
 def test_fingerprints_link_within_three_bits(docs, texts):
     prints = {}
     for i, text in texts:
