@@ -20,19 +20,23 @@ from matchform.operators.ordinal import block_halo, with_positions
 BLOCK_SIZE = 512
 
 
-def player_threat(shots: DataFrame) -> DataFrame:
-    """Per match and side: ``players``, each shooter's id and summed xG."""
+def shooter_xg(shots: DataFrame) -> DataFrame:
+    """Summed xG per match, side (``is_home``) and shooter, where all three are known."""
     side = shooting_side(F.col("h_a"))
     xg = F.coalesce(F.nanvl("xG", F.lit(0.0)), F.lit(0.0))
     return (
         shots.filter(F.col("match_id").isNotNull() & F.col("player_id").isNotNull() & side.isNotNull())
         .groupBy("match_id", (side == "h").alias("is_home"), "player_id")
         .agg(F.sum(xg).alias("xg"))
-        .groupBy("match_id", "is_home")
-        .agg(F.collect_list(F.struct("player_id", "xg")).alias("players"))
     )
 
 
+def player_threat(shots: DataFrame) -> DataFrame:
+    """Per match and side: ``players``, each shooter's id and summed xG."""
+    players = F.collect_list(F.struct("player_id", "xg")).alias("players")
+    return shooter_xg(shots).groupBy("match_id", "is_home").agg(players)
+
+
 def _follow_players(table: pa.Table, window: int) -> pa.Table:
     table = table.sort_by("position")
     matches = table.num_rows

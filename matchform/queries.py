@@ -17,8 +17,8 @@ from matchform.functions.football import OUTCOMES, season_of
 from matchform.operators import features as feat
 from matchform.operators import fixtures as fx
 from matchform.operators import betting, cleaning, drift, form, key_players, market, matches, meetings, metrics, profile, quality
-from matchform.operators import recalibration, sampling, seasons, title_race, upcoming
-from matchform.plans import analysis, backtest, modelling, refresh, tuning
+from matchform.operators import recalibration, sampling, seasons, squad_turnover, title_race, upcoming
+from matchform.plans import analysis, backtest, live, modelling, refresh, shot_model, tuning
 from matchform.plans.feature_job import feature_table_summary as summarize_feature_table
 from matchform.plans.feature_job import run_feature_job
 from matchform.session import materialize, scratch_path
@@ -109,6 +109,12 @@ def key_player_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return key_players.key_player_form(match_table_of(spark, data_dir), shot_events_of(spark, data_dir), FORM_WINDOW)
 
 
+def squad_turnover_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a team's threat this season came from newcomers, going into each match."""
+    table = materialize(match_table_of(spark, data_dir), "matches")
+    return squad_turnover.squad_turnover_form(table, shot_events_of(spark, data_dir))
+
+
 def cold_start_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.cold_start_matches(match_table_of(spark, data_dir), FORM_WINDOW)
 
@@ -432,6 +438,22 @@ def season_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.season_backtest(materialize(rows, "season-rows"), feat.NUMERIC_FEATURES)
 
 
+def fitted_shot_xg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shot's chance of a goal, from a model of other matches' shots."""
+    return shot_model.shot_chances(shot_events_of(spark, data_dir))
+
+
+def live_match_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of the held-out matches at six stages of play; the fitted model is kept."""
+    rows = labelled_rows(spark, data_dir)
+    rows = live.snapshot_rows(rows, live.match_snapshots(shot_events_of(spark, data_dir), rows))
+    rows = materialize(rows, "match-snapshots")
+    key = _session_key(spark, data_dir) + ("live",)
+    if key not in _FITTED:
+        _FITTED[key] = live.fit_live_model(rows.where(~F.col("in_test")), feat.NUMERIC_FEATURES)
+    return live.live_forecasts(_FITTED[key], rows.where("in_test"))
+
+
 # --- fixtures still to be played ---------------------------------------------------
 
 
