@@ -18,7 +18,7 @@ from matchform.operators import features as feat
 from matchform.operators import fixtures as fx
 from matchform.operators import betting, cleaning, drift, form, key_players, market, matches, meetings, metrics, profile, quality
 from matchform.operators import recalibration, sampling, seasons, squad_turnover, title_race, upcoming
-from matchform.plans import analysis, backtest, live, modelling, refresh, shot_model, tuning
+from matchform.plans import analysis, backtest, goal_model, live, modelling, refresh, shot_model, tuning
 from matchform.plans.feature_job import feature_table_summary as summarize_feature_table
 from matchform.plans.feature_job import run_feature_job
 from matchform.session import materialize, scratch_path
@@ -471,6 +471,12 @@ def score_upcoming_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.score(rows).select("match_id", "prob_away", "prob_draw", "prob_home", "prediction")
 
 
+def goal_model_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Goals and results to expect of every scheduled match, from ratings of all past scores."""
+    scheduled = latest_fixture_state(spark, data_dir).where(F.col("status") == "scheduled")
+    return goal_model.goal_forecasts(materialize(match_attributes(spark, data_dir), "matches"), scheduled)
+
+
 def upcoming_bet_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Our price of every upcoming match beside the bookmakers' best one."""
     closing = materialize(closing_odds(spark, data_dir), "closing-odds")
