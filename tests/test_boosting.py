@@ -76,3 +76,19 @@ def test_a_missing_class_and_a_single_row(spark, rows):
     assert all(r["p"][2] < 0.2 for r in few.select(model.probabilities("features").alias("p")).collect())
     alone = boosting.fit_boosted_trees(rows.limit(1), 3, 3, BoostedParams(rounds=2))
     assert (alone.trees.feature == -1).all()
+
+
+def test_splits_chosen_from_many_blocks_are_those_of_one(spark, rows):
+    params = BoostedParams()
+    limits = boosting.bin_limits(rows, 3, params.max_bins)
+    bins, allowed = max(map(len, limits)) + 1, np.ones((3, 3), dtype=bool)
+    trees, roots = boosting.Trees.empty(3, 2), [(tree, 0) for tree in range(3)]
+
+    def splits(partitions):
+        blocks = boosting._blocks(rows.repartition(partitions, "match_id"), limits, 3)
+        return boosting._best_splits(blocks, trees, roots, bins, 1, allowed, params)
+
+    one, many = splits(1), splits(5)
+    assert sorted(one) == sorted(many) == [0, 1, 2]
+    for node, (gain, feature, at, *_) in one.items():
+        assert many[node][1:3] == (feature, at) and many[node][0] == gain
