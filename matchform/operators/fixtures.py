@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.operators.matches import MATCH_TABLE_CTES
+from matchform.session import in_bounded_tasks
 
 FIXTURE_COLUMNS = [
     "match_id",
@@ -43,7 +44,7 @@ def upsert_latest(state: DataFrame | None, batch: DataFrame) -> DataFrame:
 
 def latest_fixture_state(fixtures: DataFrame) -> DataFrame:
     """One row per match: its latest published version."""
-    return upsert_latest(None, fixtures)
+    return upsert_latest(None, in_bounded_tasks(fixtures, "match_id"))
 
 
 def kickoffs(fixtures: DataFrame) -> DataFrame:

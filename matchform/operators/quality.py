@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from matchform.session import in_bounded_tasks
 from matchform.sources.shots import SHOT_EVENTS_SCHEMA
 
 SHOT_COLUMNS = SHOT_EVENTS_SCHEMA.fieldNames()
@@ -40,20 +41,23 @@ def row_digests(columns: list[str]) -> list[Column]:
     return [F.xxhash64(F.lit(seed), nulls, *columns).alias(f"_digest{seed}") for seed in (1, 2)]
 
 
-def distinct_versions(events: DataFrame, *aggregates: Column) -> DataFrame:
+def distinct_versions(events: DataFrame, **values: Column) -> DataFrame:
     """Distinct shot rows as ``shot_id`` and digests, with their multiplicity ``_copies``.
 
-    NULL equals NULL and NaN equals NaN.  ``aggregates`` are added per version.
+    NULL equals NULL and NaN equals NaN.  ``values`` are taken from each version's row.
     """
-    return events.groupBy("shot_id", *row_digests(SHOT_COLUMNS)).agg(F.count(F.lit(1)).alias("_copies"), *aggregates)
+    digests = row_digests(SHOT_COLUMNS)
+    rows = in_bounded_tasks(events.select("shot_id", *digests, *[v.alias(name) for name, v in values.items()]), "shot_id")
+    names = [c for c in rows.columns if c not in values]
+    return rows.groupBy(*names).agg(F.count(F.lit(1)).alias("_copies"), *[F.any_value(v).alias(v) for v in values])
 
 
 def shot_quality_report(events: DataFrame) -> DataFrame:
     """Rows with each kind of problem, with their share of all rows (nine rows, always)."""
-    per_version = distinct_versions(events, *[F.count_if(cond).alias(name) for name, cond in row_issues()])
+    per_version = distinct_versions(events, **dict(row_issues()))
     names = [name for name, _ in row_issues()]
     per_shot = per_version.groupBy("shot_id").agg(
-        F.sum("_copies").alias("_copies"), F.count(F.lit(1)).alias("_versions"), *[F.sum(n).alias(n) for n in names]
+        F.sum("_copies").alias("_copies"), F.count(F.lit(1)).alias("_versions"), *[F.sum(F.when(F.col(n), F.col("_copies"))).alias(n) for n in names]
     )
     totals = per_shot.agg(
         F.sum("_copies").alias("_total"),
@@ -78,7 +82,7 @@ def shot_quality_report(events: DataFrame) -> DataFrame:
 
 def repeated_shot_rows(events: DataFrame) -> DataFrame:
     """Shots delivered more than once: copies, distinct versions and load times."""
-    versions = distinct_versions(events, F.any_value("ingested_at").alias("ingested_at"))
+    versions = distinct_versions(events, ingested_at=F.col("ingested_at"))
     per_shot = versions.groupBy("shot_id").agg(
         F.sum("_copies").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_versions"),
