@@ -63,3 +63,28 @@ def test_depth_has_no_limit_unless_one_is_set():
     assert set(whole.shares.max(axis=1)) == {1.0}
     flat, _ = forest._grow_part(table, 2, 256, 1, 2, np.random.default_rng(1), forest.ForestParams())
     assert len(flat.feature) <= 7
+
+
+def random_part(rows):
+    """Six features that say nothing about the class, so that nodes are split until few rows are left."""
+    rng = np.random.default_rng(7)
+    return np.column_stack([rng.integers(32, size=(rows, 6)), rng.integers(3, size=rows), rng.integers(1, 4, size=rows)]).astype(np.uint8)
+
+
+def test_sums_over_bins_do_not_outgrow_the_rows(monkeypatch):
+    made, add_up = [], forest._class_sums
+    monkeypatch.setattr(forest, "_class_sums", lambda *args: made.append(np.prod(args[-1])) or add_up(*args))
+    forest._grow_part(random_part(6000), 3, 32, 4, None, np.random.default_rng(1), forest.ForestParams())
+    assert max(made) < 5 * 6000
+
+
+@pytest.mark.parametrize("least", [2, 10])
+def test_small_nodes_get_the_same_splits_from_sorted_rows(monkeypatch, least):
+    settings = forest.ForestParams(min_instances_per_node=least)
+    grown = []
+    for limit in (0, 1 << 30):
+        monkeypatch.setattr(forest, "SMALL_NODE_ROWS", limit)
+        grown.append(forest._grow_part(random_part(3000), 3, 32, 4, None, np.random.default_rng(1), settings))
+    (summed, gains), (by_rows, same_gains) = grown
+    assert summed.pack() == by_rows.pack() and gains.tolist() == same_gains.tolist()
+    assert len(summed.feature) > 100
