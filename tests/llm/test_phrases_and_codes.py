@@ -8,6 +8,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -243,3 +244,13 @@ def test_registered_jobs_on_stored_tables(spark, sf001, odd_dir):
         truth = spark.read.parquet(f"{data_dir}/labels.parquet").filter("toxic is not null").dropDuplicates(["doc_id"])
         judged = toxic.join(truth.select("doc_id", "toxic"), "doc_id").filter(held_out("doc_id"))
         assert judged.filter("predicted = toxic").count() >= 0.85 * judged.count()
+
+
+def test_fingerprints_travel_in_few_bytes():
+    rng = np.random.default_rng(3)
+    codes = np.unique(rng.integers(1 << 28, size=512))
+    counts = rng.integers(1, 4, size=len(codes))
+    packed = collocations._pack(codes, counts)
+    found = collocations._unpack(packed)
+    assert found[0].tolist() == codes.tolist() and found[1].tolist() == counts.tolist()
+    assert len(pa.compress(packed, "lz4_raw", asbytes=True)) < 5 * len(codes)
