@@ -88,3 +88,14 @@ def test_small_nodes_get_the_same_splits_from_sorted_rows(monkeypatch, least):
     (summed, gains), (by_rows, same_gains) = grown
     assert summed.pack() == by_rows.pack() and gains.tolist() == same_gains.tolist()
     assert len(summed.feature) > 100
+
+
+@pytest.mark.parametrize("least", [1, 3])
+def test_splits_from_sorted_rows_equal_those_from_sums(least):
+    rng = np.random.default_rng(3)
+    near, slot = rng.integers(8, size=(4, 900)).astype(np.uint8), rng.integers(60, size=900)
+    label, weight = rng.integers(3, size=900).astype(np.uint8), rng.integers(1, 4, size=900).astype(np.uint8)
+    sums = forest._class_sums(near, label, weight, slot, (3, 60, 4, 8))
+    assert sums[1, 7, 2, 5] == weight[(label == 1) & (slot == 7) & (near[2] == 5)].sum()
+    by_rows = forest._sorted_splits(near, label, weight, slot, sums[:, :, 0].sum(axis=2).T, 8, least)
+    assert all(np.array_equal(a, b) for a, b in zip(by_rows, forest._best_splits(sums, least)))
