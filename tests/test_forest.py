@@ -99,3 +99,12 @@ def test_splits_from_sorted_rows_equal_those_from_sums(least):
     assert sums[1, 7, 2, 5] == weight[(label == 1) & (slot == 7) & (near[2] == 5)].sum()
     by_rows = forest._sorted_splits(near, label, weight, slot, sums[:, :, 0].sum(axis=2).T, 8, least)
     assert all(np.array_equal(a, b) for a, b in zip(by_rows, forest._best_splits(sums, least)))
+
+
+def test_rows_of_one_partition_are_scored_by_many_tasks(spark, corners, monkeypatch):
+    model = forest.fit_random_forest(corners, 3, 3, forest.ForestParams(num_trees=3))
+    stored, store = {}, forest.materialize
+    monkeypatch.setattr(forest, "materialize", lambda df, label: stored.setdefault(label, store(df, label)))
+    found = probabilities(model, corners.coalesce(1))
+    parts = stored["rows-to-score"].groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) > 1 and len(found) == 4000
