@@ -85,3 +85,21 @@ def test_words_get_the_ids_that_the_tokenizer_gives_them():
         for text, end in zip(texts, ends.tolist()):
             assert ids[start:end].tolist() == plain.encode(text, add_special_tokens=False).ids + [2]
             start = end
+
+
+def test_each_word_is_looked_up_once_when_all_are_known():
+    looked_up = []
+
+    class Watched(dict):
+        def get(self, word, default=None):
+            looked_up.append(word)
+            return super().get(word, default)
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    text = "One café, two cafés; one more."
+    first = encoder.encode([text], 2)
+    encoder._known = Watched(encoder._known)
+    again = encoder.encode([text], 2)
+    assert [a.tolist() for a in again] == [a.tolist() for a in first]
+    assert len(looked_up) == len(text.split())
