@@ -103,3 +103,21 @@ def test_each_word_is_looked_up_once_when_all_are_known():
     again = encoder.encode([text], 2)
     assert [a.tolist() for a in again] == [a.tolist() for a in first]
     assert len(looked_up) == len(text.split())
+
+
+def test_a_word_that_comes_often_is_looked_up_once_for_all_texts():
+    looked_up = []
+
+    class Watched(dict):
+        def get(self, word, default=None):
+            looked_up.append(word)
+            return super().get(word, default)
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.WordEncoder(file.read())
+    texts = [" so it goes, \n", "", "\t", "so it goes, so it goes,"]
+    first = encoder.encode(texts, 2)
+    encoder._known = Watched(encoder._known)
+    again = encoder.encode(texts, 2)
+    assert [a.tolist() for a in again] == [a.tolist() for a in first]
+    assert sorted(filter(None, looked_up)) == [b"goes,", b"it", b"so"]
